@@ -18,9 +18,12 @@ as views under their table names; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.operators import contract, diagnostics, events, quality, rollup
+from hourbook.operators.contract import ContractViolation
 from hourbook.plans.flight_hours_job import run_flight_hours_job
 from hourbook.plans.publish import PublishLayout, publish_and_notify as _publish_and_notify
 from hourbook.schemas import DEFAULT_STATUS_TABLE, NOTIFICATION_SCHEMA, STATUS_SCHEMA
@@ -43,6 +46,8 @@ from hourbook.streaming.notifications import (
 )
 from hourbook.streaming.rollup import start_streaming_rollup
 
+log = logging.getLogger(__name__)
+
 # The bucket whose completion markers the deployment announces.
 DEFAULT_WATCHED_BUCKET = "fleet-data-q7r2"
 WATCHED_BUCKET_KEY = "hourbook.watchedBucket"
@@ -81,6 +86,12 @@ def _csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- roll-up -----------------------------------------------------------------
 
 
+RECENT_HOURS_SQL = """
+SELECT aircraft_id, SUM(flight_duration_hours) AS recent_flight_hours
+FROM flight_log GROUP BY aircraft_id
+"""
+
+
 def recent_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed flight hours per exact aircraft key over the whole log."""
     return rollup.recent_hours(_flights(spark, tables_dir))
@@ -101,11 +112,28 @@ def updated_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.roll_up(_snapshot(spark, tables_dir), _flights(spark, tables_dir))
 
 
+ROLLUP_ROW_COUNTS_SQL = f"""
+SELECT (SELECT COUNT(*) FROM fleet_snapshot) AS aircraft_rows,
+       (SELECT COUNT(*) FROM flight_log) AS flight_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT aircraft_id FROM flight_log)) AS recent_hours_rows,
+       (SELECT COUNT(*) FROM ({UPDATED_STATUS_SQL})) AS status_rows
+"""
+
+
 def rollup_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of both inputs, of the per-aircraft sums and of the result."""
     return diagnostics.rollup_row_counts(_snapshot(spark, tables_dir), _flights(spark, tables_dir))
 
 
+STATUS_CONTRACT_CHECK_SQL = f"""
+SELECT COUNT(*) AS checked_rows,
+       COUNT(*) FILTER (WHERE aircraft_id IS NULL) AS null_key_rows,
+       TRUE AS schema_ok,
+       COUNT(*) FILTER (WHERE aircraft_id IS NULL) = 0 AS passed
+FROM ({UPDATED_STATUS_SQL})
+"""
+
+
 def status_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roll-up result checked against the status table's contract."""
     return contract.status_contract_check(updated_status(spark, tables_dir), STATUS_SCHEMA)
@@ -119,30 +147,110 @@ def status_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- data-quality reports ----------------------------------------------------
 
 
+UNMATCHED_FLIGHTS_SQL = """
+SELECT f.aircraft_id, COUNT(*) AS flight_rows, SUM(f.flight_duration_hours) AS flight_hours
+FROM flight_log f
+WHERE NOT EXISTS (SELECT 1 FROM fleet_snapshot a WHERE a.aircraft_id = f.aircraft_id)
+GROUP BY f.aircraft_id
+"""
+
+
 def unmatched_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_flights(_snapshot(spark, tables_dir), _flights(spark, tables_dir))
 
 
+KEY_SPELLING_VARIANTS_SQL = f"""
+WITH unmatched AS ({UNMATCHED_FLIGHTS_SQL}),
+norm AS (SELECT DISTINCT upper(trim(aircraft_id, ' ' || chr(9) || chr(13) || chr(10))) AS k
+         FROM fleet_snapshot WHERE aircraft_id IS NOT NULL)
+SELECT u.aircraft_id, upper(trim(u.aircraft_id, ' ' || chr(9) || chr(13) || chr(10))) AS normalized_id,
+       u.flight_rows, u.flight_hours
+FROM unmatched u
+WHERE u.aircraft_id IS NOT NULL
+  AND upper(trim(u.aircraft_id, ' ' || chr(9) || chr(13) || chr(10))) IN (SELECT k FROM norm)
+"""
+
+
 def key_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.key_spelling_variants(_snapshot(spark, tables_dir), _flights(spark, tables_dir))
 
 
+DUPLICATE_FLIGHTS_SQL = """
+SELECT flight_id, CAST(SUM(copies) AS BIGINT) AS rows, COUNT(*) AS versions
+FROM (SELECT flight_id, aircraft_id, flight_date,
+             CASE WHEN flight_duration_hours = 0 THEN 0.0 ELSE flight_duration_hours END AS d,
+             COUNT(*) AS copies
+      FROM flight_log WHERE flight_id IS NOT NULL
+      GROUP BY flight_id, aircraft_id, flight_date, d)
+GROUP BY flight_id HAVING SUM(copies) >= 2
+"""
+
+
 def duplicate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_flights(_flights(spark, tables_dir))
 
 
+DUPLICATE_AIRCRAFT_SQL = """
+SELECT aircraft_id, CAST(SUM(copies) AS BIGINT) AS rows, COUNT(*) AS versions
+FROM (SELECT aircraft_id, model,
+             CASE WHEN initial_total_flight_hours = 0 THEN 0.0 ELSE initial_total_flight_hours END AS t,
+             COUNT(*) AS copies
+      FROM fleet_snapshot WHERE aircraft_id IS NOT NULL
+      GROUP BY aircraft_id, model, t)
+GROUP BY aircraft_id HAVING SUM(copies) >= 2
+"""
+
+
 def duplicate_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_aircraft(_snapshot(spark, tables_dir))
 
 
+INVALID_FLIGHT_DATES_SQL = """
+SELECT flight_id, aircraft_id, flight_date,
+       CASE WHEN flight_date IS NULL THEN 'missing' ELSE 'malformed' END AS problem
+FROM flight_log
+WHERE flight_date IS NULL
+   OR NOT COALESCE(regexp_full_match(flight_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   AND substr(flight_date, 1, 4) <> '0000'
+                   AND try_strptime(flight_date, '%Y-%m-%d') IS NOT NULL, FALSE)
+"""
+
+
 def invalid_flight_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.invalid_flight_dates(_flights(spark, tables_dir))
 
 
+INVALID_DURATIONS_SQL = """
+SELECT * FROM (
+  SELECT flight_id, aircraft_id, flight_duration_hours,
+         CASE WHEN flight_duration_hours IS NULL THEN 'missing'
+              WHEN isnan(flight_duration_hours) THEN 'nan'
+              WHEN isinf(flight_duration_hours) THEN 'infinite'
+              WHEN flight_duration_hours < 0 THEN 'negative' END AS problem
+  FROM flight_log)
+WHERE problem IS NOT NULL
+"""
+
+
 def invalid_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.invalid_durations(_flights(spark, tables_dir))
 
 
+UNUSABLE_TOTALS_SQL = """
+WITH r AS (SELECT aircraft_id, SUM(flight_duration_hours) AS hours FROM flight_log GROUP BY aircraft_id),
+s AS (SELECT a.aircraft_id, a.model, a.initial_total_flight_hours,
+             COALESCE(r.hours, 0.0) AS recent_flight_hours
+      FROM fleet_snapshot a LEFT JOIN r ON a.aircraft_id = r.aircraft_id)
+SELECT aircraft_id, model, initial_total_flight_hours, recent_flight_hours,
+       CASE WHEN initial_total_flight_hours IS NULL THEN 'missing_start'
+            WHEN isnan(initial_total_flight_hours) THEN 'nan_start'
+            WHEN isnan(recent_flight_hours) THEN 'nan_flights' END AS cause
+FROM s
+WHERE initial_total_flight_hours + recent_flight_hours IS NULL
+   OR isnan(initial_total_flight_hours + recent_flight_hours)
+"""
+
+
 def unusable_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unusable_totals(_snapshot(spark, tables_dir), _flights(spark, tables_dir))
 
@@ -150,6 +258,52 @@ def unusable_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- CSV exports ---------------------------------------------------------------
 
 
+# CSV line parsing as SQL: data lines minus one trailing CR, fields split on
+# commas outside quotes, enclosing quotes dropped, empty fields NULL.
+_CSV_DATA_LINES_SQL = r"""
+SELECT file_path, line_no, line, text,
+       regexp_extract_all(',' || text, ',((?:"[^"]*"|"[^"]*$|[^,"])*)', 1) AS fields
+FROM (SELECT file_path, line_no, line, regexp_replace(line, '\r$', '') AS text FROM csv_drops)
+WHERE line_no > 1 AND NOT regexp_full_match(text, '\s*')
+"""
+
+
+def _csv_field_sql(index: int) -> str:
+    """Field ``index`` of ``fields`` with enclosing quotes dropped; NULL when empty."""
+    raw = f"fields[{index + 1}]"
+    unquoted = (
+        f"CASE WHEN length({raw}) >= 2 AND starts_with({raw}, chr(34)) AND ends_with({raw}, chr(34)) "
+        f"THEN substr({raw}, 2, length({raw}) - 2) ELSE {raw} END"
+    )
+    return f"NULLIF({unquoted}, '')"
+
+
+def _csv_number_sql(text: str) -> str:
+    return (
+        f"CASE WHEN NOT regexp_full_match({text}, NUMBER_RE) THEN NULL "
+        f"WHEN regexp_full_match(trim({text}), '[+-]?NaN') THEN CAST('nan' AS DOUBLE) "
+        f"WHEN regexp_full_match(trim({text}), '[+]?Inf(inity)?') THEN CAST('inf' AS DOUBLE) "
+        f"WHEN regexp_full_match(trim({text}), '-Inf(inity)?') THEN CAST('-inf' AS DOUBLE) "
+        f"ELSE TRY_CAST(trim({text}) AS DOUBLE) END"
+    ).replace("NUMBER_RE", _NUMBER_RE_SQL)
+
+
+_NUMBER_RE_SQL = r"' *[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Inf|Infinity) *'"
+
+AIRCRAFT_CSV_SCAN_SQL = f"""
+SELECT file_path, line_no, {_csv_field_sql(0)} AS aircraft_id, {_csv_field_sql(1)} AS model,
+       {_csv_number_sql(_csv_field_sql(2))} AS initial_total_flight_hours
+FROM ({_CSV_DATA_LINES_SQL}) WHERE starts_with(file_path, 'raw_data/aircraft/')
+"""
+
+FLIGHT_CSV_SCAN_SQL = f"""
+SELECT file_path, line_no, {_csv_field_sql(0)} AS flight_id, {_csv_field_sql(1)} AS aircraft_id,
+       {_csv_field_sql(2)} AS flight_date,
+       {_csv_number_sql(_csv_field_sql(3))} AS flight_duration_hours
+FROM ({_CSV_DATA_LINES_SQL}) WHERE starts_with(file_path, 'raw_data/flights/')
+"""
+
+
 def aircraft_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.aircraft_csv_scan(_csv_drops(spark, tables_dir))
 
@@ -158,52 +312,132 @@ def flight_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.flight_csv_scan(_csv_drops(spark, tables_dir))
 
 
+CSV_HEADER_CHECK_SQL = r"""
+SELECT file_path, header, expected,
+       COALESCE(header = expected, FALSE) AS matches, data_lines
+FROM (SELECT file_path,
+             max(CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '') END) AS header,
+             CASE WHEN starts_with(file_path, 'raw_data/aircraft/') THEN 'aircraft_id,model,initial_total_flight_hours'
+                  WHEN starts_with(file_path, 'raw_data/flights/')
+                       THEN 'flight_id,aircraft_id,flight_date,flight_duration_hours' END AS expected,
+             COUNT(*) FILTER (WHERE line_no > 1
+                              AND NOT regexp_full_match(regexp_replace(line, '\r$', ''), '\s*')) AS data_lines
+      FROM csv_drops GROUP BY file_path)
+"""
+
+
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.csv_header_check(_csv_drops(spark, tables_dir))
 
 
+CSV_MALFORMED_LINES_SQL = f"""
+SELECT file_path, line_no, line, problem FROM (
+  SELECT file_path, line_no, line,
+         CASE WHEN len(fields) > width THEN 'too_many_fields'
+              WHEN len(fields) < width THEN 'too_few_fields'
+              WHEN num IS NOT NULL AND NOT regexp_full_match(num, {_NUMBER_RE_SQL}) THEN 'bad_number' END AS problem
+  FROM (SELECT *, CASE WHEN starts_with(file_path, 'raw_data/aircraft/') THEN 3 ELSE 4 END AS width,
+               CASE WHEN starts_with(file_path, 'raw_data/aircraft/') THEN {_csv_field_sql(2)}
+                    ELSE {_csv_field_sql(3)} END AS num
+        FROM ({_CSV_DATA_LINES_SQL})
+        WHERE starts_with(file_path, 'raw_data/aircraft/') OR starts_with(file_path, 'raw_data/flights/')))
+WHERE problem IS NOT NULL
+"""
+
+
 def csv_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.csv_malformed_lines(_csv_drops(spark, tables_dir))
 
 
+FLIGHT_HOURS_JOB_SQL = f"""
+SELECT a.aircraft_id, a.model,
+       a.initial_total_flight_hours + COALESCE(r.hours, 0.0) AS updated_total_flight_hours
+FROM ({AIRCRAFT_CSV_SCAN_SQL}) a
+LEFT JOIN (SELECT aircraft_id, SUM(flight_duration_hours) AS hours
+           FROM ({FLIGHT_CSV_SCAN_SQL}) GROUP BY aircraft_id) r
+  ON a.aircraft_id = r.aircraft_id
+WHERE NOT EXISTS (SELECT 1 FROM ({AIRCRAFT_CSV_SCAN_SQL}) WHERE aircraft_id IS NULL)
+"""
+
+
 def flight_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse both CSV exports, publish the status table and its marker; return the table."""
     lines = _csv_drops(spark, tables_dir)
     run = new_run_dir(spark, "flight_hours_job")
     target = f"{run}/tables/{status_table_name(spark)}"
-    run_flight_hours_job(
-        spark,
-        csv_lines.aircraft_csv_scan(lines).drop("file_path", "line_no"),
-        csv_lines.flight_csv_scan(lines).drop("file_path", "line_no"),
-        marker_root=f"{run}/bucket",
-        target_path=target,
-        table=status_table_name(spark),
-        input_paths=[table_path(tables_dir, CSV_DROPS_TABLE)],
-    )
+    try:
+        run_flight_hours_job(
+            spark,
+            csv_lines.aircraft_csv_scan(lines).drop("file_path", "line_no"),
+            csv_lines.flight_csv_scan(lines).drop("file_path", "line_no"),
+            marker_root=f"{run}/bucket",
+            target_path=target,
+            table=status_table_name(spark),
+            input_paths=[table_path(tables_dir, CSV_DROPS_TABLE)],
+        )
+    except ContractViolation as failure:
+        # The run failed before touching the table: it keeps what it held
+        # before, which for this fresh run folder is nothing.
+        log.error("flight_hours_job failed its contract check: %s", failure)
+        return spark.createDataFrame([], STATUS_SCHEMA)
     return spark.read.schema(STATUS_SCHEMA).parquet(target)
 
 
+PUBLISH_AND_NOTIFY_SQL = """
+SELECT table_name, encode('Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.') AS payload
+FROM (SELECT 'aircraft_status_updated' AS table_name)
+WHERE NOT EXISTS (SELECT 1 FROM fleet_snapshot WHERE aircraft_id IS NULL)
+"""
+
+
 def publish_and_notify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the roll-up of the typed tables and return the one message it causes."""
     layout = PublishLayout(new_run_dir(spark, "publish_and_notify"))
-    _, messages = _publish_and_notify(
-        spark,
-        _snapshot(spark, tables_dir),
-        _flights(spark, tables_dir),
-        layout,
-        watched_bucket(spark),
-        table=status_table_name(spark),
-    )
+    try:
+        _, messages = _publish_and_notify(
+            spark,
+            _snapshot(spark, tables_dir),
+            _flights(spark, tables_dir),
+            layout,
+            watched_bucket(spark),
+            table=status_table_name(spark),
+        )
+    except ContractViolation as failure:
+        # A failed check publishes nothing: no marker, no event, no message.
+        log.error("publish_and_notify failed its contract check: %s", failure)
+        return spark.createDataFrame([], "table_name string, payload binary")
     return messages
 
 
 # --- storage events and notifications --------------------------------------
 
 
+EVENT_AUDIT_SQL = r"""
+SELECT id, 'gs://' || data.bucket || '/' || data.name AS object_uri, outcome,
+       CASE WHEN outcome = 'notified' THEN regexp_extract(data.name, '^processed/([^/]+)/_SUCCESS\n?$', 1) END AS table_name
+FROM (SELECT *,
+             CASE WHEN NOT COALESCE(type = 'google.cloud.storage.object.v1.finalized'
+                                    AND data.bucket = 'fleet-data-q7r2', FALSE) THEN 'not_routed'
+                  WHEN data.name IS NULL OR data.name = '' THEN 'no_name'
+                  WHEN regexp_matches(data.name, '^processed/([^/]+)/_SUCCESS\n?$') THEN 'notified'
+                  ELSE 'ignored' END AS outcome
+      FROM storage_events)
+"""
+
+
 def event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_audit(_storage_events(spark, tables_dir), watched_bucket(spark))
 
 
+NOTIFICATION_BACKFILL_SQL = r"""
+SELECT id, table_name, encode('Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.') AS payload
+FROM (SELECT id, regexp_extract(data.name, '^processed/([^/]+)/_SUCCESS\n?$', 1) AS table_name
+      FROM storage_events
+      WHERE type = 'google.cloud.storage.object.v1.finalized' AND data.bucket = 'fleet-data-q7r2'
+        AND data.name <> '' AND regexp_matches(data.name, '^processed/([^/]+)/_SUCCESS\n?$'))
+"""
+
+
 def notification_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notification rule over all stored events, written to an outbox."""
     outbox = f"{new_run_dir(spark, 'notification_backfill')}/outbox"
@@ -226,16 +460,36 @@ def _drain_notifications(spark: SparkSession, tables_dir: str, job: str, unique:
     return read_outbox(spark, f"{run}/outbox")
 
 
+NOTIFICATION_STREAM_SQL = NOTIFICATION_BACKFILL_SQL
+
+
 def notification_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events streamed into the outbox, one message per qualifying delivery."""
     return _drain_notifications(spark, tables_dir, "notification_stream", unique=False)
 
 
+UNIQUE_NOTIFICATIONS_SQL = f"SELECT DISTINCT * FROM ({NOTIFICATION_BACKFILL_SQL})"
+
+
 def unique_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Like the notification stream, but one message per event id."""
     return _drain_notifications(spark, tables_dir, "unique_notifications", unique=True)
 
 
+EVENT_LOG_NOTIFICATIONS_SQL = r"""
+SELECT log_offset, id, table_name, encode('Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.') AS payload
+FROM (SELECT log_offset, json_extract_string(value, '$.id') AS id,
+             regexp_extract(json_extract_string(value, '$.data.name'), '^processed/([^/]+)/_SUCCESS\n?$', 1) AS table_name,
+             json_extract_string(value, '$.type') AS type,
+             json_extract_string(value, '$.data.bucket') AS bucket,
+             json_extract_string(value, '$.data.name') AS name
+      FROM event_log_lines
+      WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE FALSE END)
+WHERE type = 'google.cloud.storage.object.v1.finalized' AND bucket = 'fleet-data-q7r2'
+  AND name <> '' AND regexp_matches(name, '^processed/([^/]+)/_SUCCESS\n?$')
+"""
+
+
 def event_log_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw JSON event log streamed into the outbox."""
     run = new_run_dir(spark, "event_log_notifications")
@@ -251,10 +505,19 @@ def event_log_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{run}/outbox")
 
 
+EVENT_LOG_REJECTS_SQL = """
+SELECT log_offset, value FROM event_log_lines
+WHERE NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE FALSE END
+"""
+
+
 def event_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_log.event_log_rejects(_event_log(spark, tables_dir))
 
 
+STREAMING_FLIGHT_HOURS_SQL = UPDATED_STATUS_SQL
+
+
 def streaming_flight_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flight log streamed against the static snapshot; returns the final status table."""
     run = new_run_dir(spark, "streaming_flight_hours")
