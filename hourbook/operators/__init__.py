@@ -3,6 +3,7 @@
 from hourbook.operators.contract import (
     ContractReport,
     ContractViolation,
+    conform_to_contract,
     enforce_status_contract,
     schema_matches,
     status_contract_check,
@@ -43,6 +44,7 @@ __all__ = [
     "ContractViolation",
     "add_hours",
     "coalesce_zero",
+    "conform_to_contract",
     "derive_columns",
     "duplicate_aircraft",
     "duplicate_flights",

@@ -52,6 +52,11 @@ def status_contract_check(
     )
 
 
+def conform_to_contract(df: DataFrame, schema: T.StructType = STATUS_SCHEMA) -> DataFrame:
+    """The contract's columns, in its order, cast to its types; other columns dropped."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class ContractReport:
     checked_rows: int

@@ -8,8 +8,8 @@ stream into an outbox) do their work in a fresh folder under the session's
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 Deployment settings come from the session: ``hourbook.watchedBucket`` (the
-bucket whose markers are announced) and ``hourbook.statusTable`` (the name
-of the published table).
+bucket whose markers are announced), ``hourbook.statusTable`` (the name of
+the published table) and ``hourbook.publisherFactory`` (the broker client).
 
 Where SQL can state a job's result, a ``<JOB>_SQL`` constant beside it
 holds that statement in DuckDB's dialect over the same tables, registered
@@ -18,17 +18,26 @@ as views under their table names; the tests compare the two.
 
 from __future__ import annotations
 
+import functools
+import importlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourbook.operators import contract, diagnostics, events, quality, rollup
 from hourbook.operators.contract import ContractViolation
 from hourbook.plans.flight_hours_job import run_flight_hours_job
 from hourbook.plans.publish import PublishLayout, publish_and_notify as _publish_and_notify
 from hourbook.schemas import DEFAULT_STATUS_TABLE, NOTIFICATION_SCHEMA, STATUS_SCHEMA
-from hourbook.session import new_run_dir, path_exists
-from hourbook.sinks.tables import append_outbox, overwrite_table
+from hourbook.functions.messages import encode_utf8 as utf8_of
+from hourbook.functions.messages import format_message as message_of
+from hourbook.functions.messages import object_uri as object_uri_of
+from hourbook.session import file_size, new_run_dir, path_exists, ship_package
+from hourbook.sinks.broker import FolderPublisher, publish_and_record, read_receipts
+from hourbook.sinks.outbox import read_delivered, start_outbox_delivery
+from hourbook.sinks.tables import append_outbox
+from hourbook.sinks.tables import overwrite_table as write_table
 from hourbook.sources import csv_lines, event_log
 from hourbook.sources.tables import (
     CSV_DROPS_TABLE,
@@ -37,6 +46,7 @@ from hourbook.sources.tables import (
     SNAPSHOT_TABLE,
     STORAGE_EVENTS_TABLE,
     read_table,
+    stream_table,
     table_path,
 )
 from hourbook.streaming.notifications import (
@@ -52,6 +62,7 @@ log = logging.getLogger(__name__)
 DEFAULT_WATCHED_BUCKET = "fleet-data-q7r2"
 WATCHED_BUCKET_KEY = "hourbook.watchedBucket"
 STATUS_TABLE_KEY = "hourbook.statusTable"
+PUBLISHER_FACTORY_KEY = "hourbook.publisherFactory"
 PREVIEW_ROWS = 10
 
 
@@ -383,6 +394,8 @@ def flight_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(STATUS_SCHEMA).parquet(target)
 
 
+_MESSAGE_SQL = "'Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.'"
+
 PUBLISH_AND_NOTIFY_SQL = """
 SELECT table_name, encode('Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.') AS payload
 FROM (SELECT 'aircraft_status_updated' AS table_name)
@@ -532,5 +545,309 @@ def streaming_flight_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     if not path_exists(spark, status):
         # An empty log runs no batch; every total then stays as it started.
-        overwrite_table(rollup.roll_up(_snapshot(spark, tables_dir), _flights(spark, tables_dir)), path=status)
+        write_table(rollup.roll_up(_snapshot(spark, tables_dir), _flights(spark, tables_dir)), path=status)
     return spark.read.schema(STATUS_SCHEMA).parquet(status)
+
+
+# --- single steps of the roll-up ---------------------------------------------
+
+LEFT_JOIN_RECENT_SQL = f"""
+SELECT a.aircraft_id, a.model, a.initial_total_flight_hours, r.recent_flight_hours
+FROM fleet_snapshot a LEFT JOIN ({RECENT_HOURS_SQL}) r ON a.aircraft_id = r.aircraft_id
+"""
+
+
+def left_join_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every snapshot row with its summed hours attached (NULL when none)."""
+    recent = rollup.recent_hours(_flights(spark, tables_dir))
+    return rollup.left_join_recent(_snapshot(spark, tables_dir), recent)
+
+
+COALESCE_ZERO_SQL = f"""
+SELECT aircraft_id, COALESCE(recent_flight_hours, 0.0) AS recent_hours_cleaned
+FROM ({LEFT_JOIN_RECENT_SQL})
+"""
+
+
+def coalesce_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot row, the summed hours with NULL counted as no hours."""
+    joined = left_join_recent(spark, tables_dir)
+    return joined.select(
+        "aircraft_id", rollup.coalesce_zero(F.col("recent_flight_hours")).alias(rollup.CLEANED_RECENT)
+    )
+
+
+ADD_HOURS_SQL = f"""
+SELECT aircraft_id, initial_total_flight_hours + recent_hours_cleaned AS updated_total_flight_hours
+FROM (SELECT aircraft_id, initial_total_flight_hours,
+             COALESCE(recent_flight_hours, 0.0) AS recent_hours_cleaned
+      FROM ({LEFT_JOIN_RECENT_SQL}))
+"""
+
+
+def add_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot row, starting total plus cleaned hours (NULL start stays NULL)."""
+    joined = left_join_recent(spark, tables_dir)
+    cleaned = rollup.coalesce_zero(F.col("recent_flight_hours"))
+    return joined.select(
+        "aircraft_id", rollup.add_hours(F.col("initial_total_flight_hours"), cleaned).alias("updated_total_flight_hours")
+    )
+
+
+DERIVE_COLUMNS_SQL = f"""
+SELECT *, initial_total_flight_hours + recent_hours_cleaned AS updated_total_flight_hours
+FROM (SELECT *, COALESCE(recent_flight_hours, 0.0) AS recent_hours_cleaned FROM ({LEFT_JOIN_RECENT_SQL}))
+"""
+
+
+def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined rows with the cleaned hours and the new total appended."""
+    return rollup.derive_columns(left_join_recent(spark, tables_dir))
+
+
+PROJECT_STATUS_SQL = UPDATED_STATUS_SQL
+
+
+def project_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The derived rows cut to the status columns, in table order."""
+    return rollup.project_status(derive_columns(spark, tables_dir))
+
+
+ROW_COUNT_SQL = f"""
+SELECT 'fleet_snapshot' AS relation, COUNT(*) AS rows FROM fleet_snapshot
+UNION ALL SELECT 'flight_log', COUNT(*) FROM flight_log
+UNION ALL SELECT 'recent_hours', COUNT(*) FROM ({RECENT_HOURS_SQL})
+UNION ALL SELECT 'updated_status', COUNT(*) FROM ({UPDATED_STATUS_SQL})
+"""
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each relation of the roll-up, one row per relation."""
+    snapshot, flights = _snapshot(spark, tables_dir), _flights(spark, tables_dir)
+    relations = {
+        "fleet_snapshot": snapshot,
+        "flight_log": flights,
+        "recent_hours": rollup.recent_hours(flights),
+        "updated_status": rollup.roll_up(snapshot, flights),
+    }
+    counted = [
+        diagnostics.row_count(df).select(F.lit(name).alias("relation"), "rows") for name, df in relations.items()
+    ]
+    out = counted[0]
+    for part in counted[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+PREVIEW_SQL = f"""
+SELECT * FROM ({UPDATED_STATUS_SQL})
+ORDER BY aircraft_id NULLS FIRST, model NULLS FIRST, updated_total_flight_hours NULLS FIRST
+LIMIT {PREVIEW_ROWS}
+"""
+
+
+def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first status rows in key order: a repeatable sample for a human check."""
+    status = updated_status(spark, tables_dir)
+    ordered = status.orderBy(
+        F.col("aircraft_id").asc_nulls_first(),
+        F.col("model").asc_nulls_first(),
+        F.col("updated_total_flight_hours").asc_nulls_first(),
+    )
+    return diagnostics.preview(ordered, PREVIEW_ROWS)
+
+
+OUTPUT_CONTRACT_SQL = f"""
+SELECT CAST(aircraft_id AS VARCHAR) AS aircraft_id, CAST(model AS VARCHAR) AS model,
+       CAST(updated_total_flight_hours AS DOUBLE) AS updated_total_flight_hours
+FROM ({UPDATED_STATUS_SQL})
+WHERE NOT EXISTS (SELECT 1 FROM fleet_snapshot WHERE aircraft_id IS NULL)
+"""
+
+
+def output_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status rows as the contract shapes them, once the check has passed."""
+    status = contract.conform_to_contract(updated_status(spark, tables_dir), STATUS_SCHEMA)
+    try:
+        contract.enforce_status_contract(status, STATUS_SCHEMA)
+    except ContractViolation as failure:
+        log.error("output contract not met: %s", failure)
+        return spark.createDataFrame([], STATUS_SCHEMA)
+    return status
+
+
+OVERWRITE_TABLE_SQL = UPDATED_STATUS_SQL
+
+
+def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status rows written twice to one path; the second write replaces the first."""
+    target = f"{new_run_dir(spark, 'overwrite_table')}/{status_table_name(spark)}"
+    status = updated_status(spark, tables_dir)
+    for _ in range(2):
+        write_table(status, path=target)
+    return spark.read.schema(STATUS_SCHEMA).parquet(target)
+
+
+SUCCESS_MARKER_SQL = f"""
+SELECT 'processed/' || table_name || '/_SUCCESS' AS marker, CAST(0 AS BIGINT) AS size_bytes
+FROM (SELECT 'aircraft_status_updated' AS table_name)
+WHERE NOT EXISTS (SELECT 1 FROM fleet_snapshot WHERE aircraft_id IS NULL)
+"""
+
+
+def success_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the roll-up and report its marker: the path under the marker root and its size."""
+    run = new_run_dir(spark, "success_marker")
+    table = status_table_name(spark)
+    marker_root = f"{run}/bucket"
+    schema = "marker string, size_bytes bigint"
+    try:
+        report = run_flight_hours_job(
+            spark, _snapshot(spark, tables_dir), _flights(spark, tables_dir), marker_root,
+            target_path=f"{run}/tables/{table}", table=table,
+        )
+    except ContractViolation as failure:
+        log.error("no marker written: %s", failure)
+        return spark.createDataFrame([], schema)
+    relative = report.marker[len(marker_root) + 1:]
+    return spark.createDataFrame([(relative, file_size(spark, report.marker))], schema)
+
+
+# --- single steps of the notification rule -----------------------------------
+
+EVENT_FIELDS_SQL = """
+SELECT id, type, data.bucket AS bucket, data.name AS name FROM storage_events
+"""
+
+
+def event_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored event with its payload flattened to bucket and name."""
+    return events.event_fields(_storage_events(spark, tables_dir))
+
+
+FILTER_EVENT_ROUTE_SQL = f"""
+SELECT * FROM ({EVENT_FIELDS_SQL})
+WHERE type = 'google.cloud.storage.object.v1.finalized' AND bucket = 'fleet-data-q7r2'
+"""
+
+
+def filter_event_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object-finalized events of the watched bucket."""
+    return events.filter_event_route(event_fields(spark, tables_dir), watched_bucket(spark))
+
+
+FILTER_NAMED_OBJECTS_SQL = f"""
+SELECT * FROM ({FILTER_EVENT_ROUTE_SQL}) WHERE name IS NOT NULL AND name <> ''
+"""
+
+
+def filter_named_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed events that name an object."""
+    return events.filter_named_objects(filter_event_route(spark, tables_dir))
+
+
+FILTER_SUCCESS_MARKERS_SQL = rf"""
+SELECT * FROM ({FILTER_NAMED_OBJECTS_SQL}) WHERE regexp_matches(name, '^processed/([^/]+)/_SUCCESS\n?$')
+"""
+
+
+def filter_success_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed, named events whose object is a completion marker."""
+    return events.filter_success_markers(filter_named_objects(spark, tables_dir))
+
+
+OBJECT_URI_SQL = """
+SELECT id, 'gs://' || data.bucket || '/' || data.name AS object_uri FROM storage_events
+"""
+
+
+def object_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored event with the address of its object (NULL when a part is missing)."""
+    flat = event_fields(spark, tables_dir)
+    return flat.select("id", object_uri_of(F.col("bucket"), F.col("name")).alias("object_uri"))
+
+
+EXTRACT_TABLE_NAME_SQL = rf"""
+SELECT id, name, regexp_extract(name, '^processed/([^/]+)/_SUCCESS\n?$', 1) AS table_name
+FROM ({FILTER_SUCCESS_MARKERS_SQL})
+"""
+
+
+def extract_table_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table each marker event announces."""
+    return events.with_table_name(filter_success_markers(spark, tables_dir)).select("id", "name", "table_name")
+
+
+FORMAT_MESSAGE_SQL = f"""
+SELECT id, table_name, {_MESSAGE_SQL} AS message FROM ({EXTRACT_TABLE_NAME_SQL})
+"""
+
+
+def format_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The completion sentence for each announced table."""
+    named = extract_table_name(spark, tables_dir)
+    return named.select("id", "table_name", message_of(F.col("table_name")).alias("message"))
+
+
+ENCODE_UTF8_SQL = f"""
+SELECT id, table_name, hex(encode(message)) AS payload_hex FROM ({FORMAT_MESSAGE_SQL})
+"""
+
+
+def encode_utf8(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message bytes of each announced table, shown as hex."""
+    messages = format_message(spark, tables_dir)
+    return messages.select("id", "table_name", F.hex(utf8_of(F.col("message"))).alias("payload_hex"))
+
+
+OBJECT_EVENT_SOURCE_SQL = EVENT_FIELDS_SQL
+
+
+def object_event_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events read as a stream with the fixed schema, landed as they arrive."""
+    run = new_run_dir(spark, "object_event_source")
+    stream = stream_table(spark, tables_dir, STORAGE_EVENTS_TABLE)
+    query = (
+        events.event_fields(stream)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{run}/events")
+    )
+    query.awaitTermination()
+    return spark.read.schema("id string, type string, bucket string, name string").parquet(f"{run}/events")
+
+
+NOTIFICATION_SINK_SQL = NOTIFICATION_BACKFILL_SQL
+
+
+def notification_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages delivered batch by batch into an outbox through ``foreachBatch``."""
+    run = new_run_dir(spark, "notification_sink")
+    stream = stream_table(spark, tables_dir, STORAGE_EVENTS_TABLE)
+    messages = events.notifications(stream, watched_bucket(spark))
+    start_outbox_delivery(messages, f"{run}/outbox", f"{run}/checkpoint").awaitTermination()
+    return read_delivered(spark, f"{run}/outbox")
+
+
+def broker_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver every notification of the stored events to a broker; return the receipts.
+
+    The broker is a folder under the run's work folder unless the session
+    names a publisher factory as ``hourbook.publisherFactory``
+    (``module:callable``).  Receipts are written as the messages go out, so
+    the delivery happens exactly once per call however often the result is read.
+    """
+    run = new_run_dir(spark, "broker_publish")
+    ship_package(spark)
+    messages = events.notifications(_storage_events(spark, tables_dir), watched_bucket(spark))
+    publish_and_record(messages, _publisher_factory(spark, f"{run}/broker"), f"{run}/receipts")
+    return read_receipts(spark, f"{run}/receipts")
+
+
+def _publisher_factory(spark: SparkSession, folder: str):
+    named = spark.conf.get(PUBLISHER_FACTORY_KEY, None)
+    if not named:
+        return functools.partial(FolderPublisher, folder)
+    module, _, attribute = named.partition(":")
+    return getattr(importlib.import_module(module), attribute)

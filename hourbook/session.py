@@ -8,8 +8,10 @@ fresh temporary folder, which is then registered as its checkpoint folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,30 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path``, for comparing locations."""
     jpath = _jpath(spark, path)
     return str(_fs(spark, jpath).makeQualified(jpath)).rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Code that runs Python on executors (pandas batches) refers to this
+    package.  A cluster deployment usually ships it with ``--py-files``; this
+    does the same from the session by zipping the installed package and
+    adding it with ``addPyFile``.
+    """
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="hourbook-pkg-"), "hourbook.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    bundle.write(path, os.path.relpath(path, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
