@@ -34,26 +34,51 @@ def _flight_groups(flights: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot_keys(aircraft: DataFrame, key: F.Column, name: str) -> DataFrame:
+    """Distinct non-NULL snapshot keys (in the given spelling), with a match flag.
+
+    De-duplicating first (map-side, on the join's own hash partitioning)
+    makes a key repeated in many snapshot rows a single join row.
+    """
+    return (
+        aircraft.select(key.alias(name))
+        .where(F.col(name).isNotNull())
+        .distinct()
+        .withColumn("_in_snapshot", F.lit(True))
+    )
+
+
 def unmatched_flights(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
     """Flight keys that equal no snapshot key exactly, with their rows and hours.
 
     The NULL key is always unmatched.  Padded or lower-case spellings of a
     snapshot key are unmatched too; ``key_spelling_variants`` names them.
+
+    Written as a left join on the per-key sums plus a NULL test, not as an
+    anti join: Catalyst pushes an anti join below the aggregate, which at
+    scale would shuffle every raw flight row (hot aircraft included) instead
+    of the map-side partial sums.
     """
-    snapshot_keys = aircraft.select(AIRCRAFT_ID).where(F.col(AIRCRAFT_ID).isNotNull())
-    return _flight_groups(flights).join(snapshot_keys, on=AIRCRAFT_ID, how="left_anti")
+    keys = _snapshot_keys(aircraft, F.col(AIRCRAFT_ID), AIRCRAFT_ID)
+    return (
+        _flight_groups(flights)
+        .join(keys, on=AIRCRAFT_ID, how="left")
+        .where(F.col("_in_snapshot").isNull())
+        .select(AIRCRAFT_ID, "flight_rows", "flight_hours")
+    )
 
 
 def key_spelling_variants(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
-    """Unmatched flight keys that match a snapshot key once both are normalised."""
-    snapshot_norm = (
-        aircraft.select(normalize_key(F.col(AIRCRAFT_ID)).alias("normalized_id"))
-        .where(F.col("normalized_id").isNotNull())
-    )
+    """Unmatched flight keys that match a snapshot key once both are normalised.
+
+    The normalised snapshot keys are distinct, so an inner join keeps each
+    unmatched key at most once, and it stays above the aggregate.
+    """
+    keys = _snapshot_keys(aircraft, normalize_key(F.col(AIRCRAFT_ID)), "normalized_id")
     unmatched = unmatched_flights(aircraft, flights).where(F.col(AIRCRAFT_ID).isNotNull())
     return (
         unmatched.withColumn("normalized_id", normalize_key(F.col(AIRCRAFT_ID)))
-        .join(snapshot_norm, on="normalized_id", how="left_semi")
+        .join(keys, on="normalized_id", how="inner")
         .select(AIRCRAFT_ID, "normalized_id", "flight_rows", "flight_hours")
     )
 
