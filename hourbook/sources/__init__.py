@@ -8,7 +8,13 @@ from hourbook.sources.csv_lines import (
     flight_csv_scan,
     parse_csv_lines,
 )
-from hourbook.sources.event_log import event_log_rejects, is_json_object, parse_event_lines
+from hourbook.sources.event_log import (
+    event_log_rejects,
+    is_json_object,
+    parse_event_lines,
+    read_event_text,
+    stream_event_text,
+)
 from hourbook.sources.tables import read_parquet, read_table, stream_parquet, stream_table
 
 __all__ = [
@@ -22,9 +28,11 @@ __all__ = [
     "parse_csv_lines",
     "parse_event_lines",
     "read_aircraft_csv",
+    "read_event_text",
     "read_flights_csv",
     "read_parquet",
     "read_table",
+    "stream_event_text",
     "stream_parquet",
     "stream_table",
 ]

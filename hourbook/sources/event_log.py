@@ -9,7 +9,7 @@ the fields it read before a truncation) and is listed for quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.schemas import EVENT_JSON_SCHEMA
@@ -40,3 +40,21 @@ def parse_event_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 def event_log_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     """Lines that cannot be read as a storage event at all, unchanged."""
     return lines.where(~is_json_object(F.col(value)))
+
+
+def read_event_text(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of JSON-lines files as readable storage events (batch)."""
+    return parse_event_lines(spark.read.text(path))
+
+
+def stream_event_text(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of JSON-lines files as a stream of readable storage events.
+
+    Lines are read as text and parsed here rather than by Spark's JSON
+    reader, which would turn a top-level array into several events and keep
+    the fields of a truncated line.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return parse_event_lines(reader.load(path))
