@@ -25,14 +25,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.messages import encode_utf8 as utf8_of
+from hourbook.functions.messages import format_message as message_of
+from hourbook.functions.messages import object_uri as object_uri_of
 from hourbook.operators import contract, diagnostics, events, quality, rollup
 from hourbook.operators.contract import ContractViolation
 from hourbook.plans.flight_hours_job import run_flight_hours_job
-from hourbook.plans.publish import PublishLayout, publish_and_notify as _publish_and_notify
+from hourbook.plans.publish import PublishLayout
+from hourbook.plans.publish import publish_and_notify as _publish_and_notify
 from hourbook.schemas import DEFAULT_STATUS_TABLE, NOTIFICATION_SCHEMA, STATUS_SCHEMA
-from hourbook.functions.messages import encode_utf8 as utf8_of
-from hourbook.functions.messages import format_message as message_of
-from hourbook.functions.messages import object_uri as object_uri_of
 from hourbook.session import file_size, new_run_dir, path_exists, ship_package
 from hourbook.sinks.broker import FolderPublisher, publish_and_record, read_receipts
 from hourbook.sinks.outbox import read_delivered, start_outbox_delivery

@@ -199,3 +199,16 @@ def test_rows_equal_snapshot_rows_on_real_tables(spark, sf01):
     status = jobs.updated_status(spark, sf01)
     snapshot = spark.read.parquet(f"{sf01}/fleet_snapshot.parquet")
     assert status.count() == snapshot.count()
+
+
+def test_status_preview_is_a_sub_multiset(spark, sf01, odd):
+    from collections import Counter
+
+    from hourbook.plans import jobs
+
+    for tables in (sf01, odd):
+        status = Counter(tuple(r) for r in jobs.updated_status(spark, tables).collect() if r[2] == r[2])
+        sample = [tuple(r) for r in jobs.status_preview(spark, tables).collect()]
+        assert len(sample) == min(10, jobs.updated_status(spark, tables).count())
+        finite = Counter(r for r in sample if r[2] == r[2])
+        assert all(status[row] >= n for row, n in finite.items())
