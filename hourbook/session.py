@@ -17,6 +17,31 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Session settings the jobs' plans are designed around, for large clusters.
+# Adaptive execution re-plans joins from runtime sizes, splits skewed join
+# partitions and coalesces small shuffle partitions; the shuffle starts wide
+# so that partitions stay near the advisory size at any input size.  Large
+# streaming state (one entry per aircraft or per event id) lives in RocksDB.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_scale_conf(builder: SparkSession.Builder, overrides: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Add ``SCALE_CONF`` (and any overrides) to a session builder."""
+    for key, value in {**SCALE_CONF, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local runs if absent."""
