@@ -25,6 +25,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Protocol
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,21 @@ class Publisher(Protocol):
     def publish(self, data: bytes, **attributes: str) -> Future: ...
 
 
+def local_folder(folder: str) -> str:
+    """A ``file:`` URI or plain path as a local path; other schemes are refused."""
+    parsed = urlparse(folder)
+    if parsed.scheme in ("", "file"):
+        return parsed.path if parsed.scheme else folder
+    raise ValueError(f"a folder publisher needs a locally mounted folder, not {folder}")
+
+
 class FolderPublisher:
     """Writes each message to ``<folder>/<message id>.msg``; the id is the acknowledgement."""
 
     def __init__(self, folder: str, workers: int = 4):
-        self.folder = folder
+        self.folder = local_folder(folder)
         self._pool = ThreadPoolExecutor(max_workers=workers)
-        os.makedirs(folder, exist_ok=True)
+        os.makedirs(self.folder, exist_ok=True)
 
     def _write(self, data: bytes) -> str:
         message_id = uuid.uuid4().hex

@@ -65,3 +65,12 @@ def test_outbox_delivery_holds_each_message_once(spark, sf01, scratch_dir):
     want = [tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r)
             for r in _messages(spark, sf01).collect()]
     assert_same_rows(got, want)
+
+
+def test_folder_publisher_takes_file_uris(scratch_dir):
+    from hourbook.sinks.broker import local_folder
+
+    assert local_folder(f"file:{scratch_dir}/b") == f"{scratch_dir}/b"
+    assert local_folder(f"{scratch_dir}/b") == f"{scratch_dir}/b"
+    with pytest.raises(ValueError):
+        local_folder("gs://bucket/folder")
