@@ -1,4 +1,4 @@
-"""Helpers: run reference SQL on DuckDB and compare results as multisets."""
+"""Helpers: run result SQL on DuckDB and compare results as multisets."""
 
 from __future__ import annotations
 
