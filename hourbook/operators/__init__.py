@@ -16,12 +16,14 @@ from hourbook.operators.events import (
     filter_named_objects,
     filter_success_markers,
     notifications,
+    notifications_per_table,
     to_messages,
     with_table_name,
 )
 from hourbook.operators.quality import (
     duplicate_aircraft,
     duplicate_flights,
+    hours_by_model,
     invalid_durations,
     invalid_flight_dates,
     key_spelling_variants,
@@ -54,11 +56,13 @@ __all__ = [
     "filter_event_route",
     "filter_named_objects",
     "filter_success_markers",
+    "hours_by_model",
     "invalid_durations",
     "invalid_flight_dates",
     "key_spelling_variants",
     "left_join_recent",
     "notifications",
+    "notifications_per_table",
     "preview",
     "project_status",
     "recent_hours",

@@ -108,3 +108,11 @@ def event_audit(events: DataFrame, bucket: str, event_type: str = OBJECT_FINALIZ
         "outcome",
         F.when(F.col("outcome") == "notified", marker_table_name(F.col("name"))).alias("table_name"),
     )
+
+
+def notifications_per_table(messages: DataFrame) -> DataFrame:
+    """Messages per announced table, and how many distinct events caused them."""
+    return messages.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("id").alias("events"),
+    )

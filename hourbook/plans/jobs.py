@@ -852,3 +852,31 @@ def _publisher_factory(spark: SparkSession, folder: str):
         return functools.partial(FolderPublisher, folder)
     module, _, attribute = named.partition(":")
     return getattr(importlib.import_module(module), attribute)
+
+
+# --- fleet and notifier reports ----------------------------------------------
+
+HOURS_BY_MODEL_SQL = f"""
+SELECT model, COUNT(*) AS aircraft_rows,
+       COUNT(*) FILTER (WHERE updated_total_flight_hours IS NULL OR isnan(updated_total_flight_hours))
+         AS unusable_rows,
+       SUM(updated_total_flight_hours) AS total_flight_hours
+FROM ({UPDATED_STATUS_SQL}) GROUP BY model
+"""
+
+
+def hours_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet hours per aircraft model, from the status roll-up."""
+    return quality.hours_by_model(updated_status(spark, tables_dir))
+
+
+NOTIFICATIONS_PER_TABLE_SQL = f"""
+SELECT table_name, COUNT(*) AS messages, COUNT(DISTINCT id) AS events
+FROM ({NOTIFICATION_BACKFILL_SQL}) GROUP BY table_name
+"""
+
+
+def notifications_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completion messages per announced table, with the distinct events behind them."""
+    messages = events.notifications(_storage_events(spark, tables_dir), watched_bucket(spark))
+    return events.notifications_per_table(messages)
