@@ -18,6 +18,7 @@ Errors are raised, never swallowed: a failed check or write fails the run.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,7 +49,7 @@ def conform_status(status: DataFrame) -> DataFrame:
 
 
 def _observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    observation = Observation(name)
+    observation = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
 
 
