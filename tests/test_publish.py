@@ -104,3 +104,17 @@ def test_publish_job_over_table_folders(spark, sf01):
     status = jobs.flight_hours_job(spark, sf01)
     parsed = jobs.aircraft_csv_scan(spark, sf01)
     assert status.count() == parsed.count()
+
+
+def test_failed_write_leaves_table_and_writes_no_marker(spark, scratch_dir):
+    aircraft, flights = _inputs(spark)
+    target = os.path.join(scratch_dir, "t")
+    bucket = os.path.join(scratch_dir, "bucket")
+    run_flight_hours_job(spark, aircraft, flights, bucket, target, table="t")
+    before = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    with pytest.raises(Exception):
+        run_flight_hours_job(
+            spark, aircraft, flights, os.path.join(scratch_dir, "other"), target, table="t", fmt="no_such_format"
+        )
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == before
+    assert not os.path.exists(os.path.join(scratch_dir, "other"))
