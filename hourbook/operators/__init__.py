@@ -8,7 +8,13 @@ from hourbook.operators.contract import (
     schema_matches,
     status_contract_check,
 )
-from hourbook.operators.diagnostics import preview, rollup_row_counts, row_count, show_preview
+from hourbook.operators.diagnostics import (
+    hours_by_model,
+    preview,
+    rollup_row_counts,
+    row_count,
+    show_preview,
+)
 from hourbook.operators.events import (
     event_audit,
     event_fields,
@@ -23,7 +29,6 @@ from hourbook.operators.events import (
 from hourbook.operators.quality import (
     duplicate_aircraft,
     duplicate_flights,
-    hours_by_model,
     invalid_durations,
     invalid_flight_dates,
     key_spelling_variants,

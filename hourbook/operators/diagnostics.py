@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.rollup import roll_up
-from hourbook.schemas import AIRCRAFT_ID
+from hourbook.schemas import AIRCRAFT_ID, MODEL, UPDATED_TOTAL
 
 log = logging.getLogger(__name__)
 
@@ -59,3 +59,17 @@ def show_preview(df: DataFrame, n: int = 10, label: str = "") -> None:
         log.info("preview of %s", label)
     df.show(n, truncate=False)
     df.printSchema()
+
+
+def hours_by_model(status: DataFrame) -> DataFrame:
+    """Status rows per model: rows, rows without a usable total, and the summed totals.
+
+    NULL models form one group.  Totals that are NULL are skipped and counted
+    as unusable; a NaN total makes its model's sum NaN and counts as unusable.
+    """
+    total = F.col(UPDATED_TOTAL)
+    return status.groupBy(MODEL).agg(
+        F.count(F.lit(1)).alias("aircraft_rows"),
+        F.count_if(total.isNull() | F.isnan(total)).alias("unusable_rows"),
+        F.sum(total).alias("total_flight_hours"),
+    )

@@ -155,16 +155,3 @@ def unusable_totals(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
         .select(AIRCRAFT_ID, MODEL, INITIAL_TOTAL, RECENT_HOURS, cause.alias("cause"))
     )
 
-
-def hours_by_model(status: DataFrame) -> DataFrame:
-    """Status rows per model: rows, rows without a usable total, and the summed totals.
-
-    NULL models form one group.  Totals that are NULL are skipped and counted
-    as unusable; a NaN total makes its model's sum NaN and counts as unusable.
-    """
-    total = F.col("updated_total_flight_hours")
-    return status.groupBy(MODEL).agg(
-        F.count(F.lit(1)).alias("aircraft_rows"),
-        F.count_if(total.isNull() | F.isnan(total)).alias("unusable_rows"),
-        F.sum(total).alias("total_flight_hours"),
-    )

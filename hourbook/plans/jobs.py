@@ -867,7 +867,7 @@ FROM ({UPDATED_STATUS_SQL}) GROUP BY model
 
 def hours_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet hours per aircraft model, from the status roll-up."""
-    return quality.hours_by_model(updated_status(spark, tables_dir))
+    return diagnostics.hours_by_model(updated_status(spark, tables_dir))
 
 
 NOTIFICATIONS_PER_TABLE_SQL = f"""
