@@ -38,7 +38,10 @@ def parser() -> argparse.ArgumentParser:
     batch.add_argument("--aircraft", required=True, help="snapshot CSV file(s) or folder")
     batch.add_argument("--flights", required=True, help="flight CSV file(s) or folder")
     batch.add_argument("--marker-root", required=True, help="root under which processed/<table>/_SUCCESS goes")
-    batch.add_argument("--target", help="path of the status table; omit to write through --format")
+    batch.add_argument("--target", help="path of the status table, replaced in place")
+    batch.add_argument(
+        "--versions-root", help="instead of --target: folder for table versions; the catalog table is repointed"
+    )
     batch.add_argument("--table", default=DEFAULT_STATUS_TABLE, help="status table name")
     batch.add_argument("--format", default="parquet", help="output format or connector")
     batch.add_argument("--option", action="append", default=[], help="writer option key=value")
@@ -68,6 +71,7 @@ def main(argv: list[str] | None = None) -> int:
             fmt=args.format,
             options=_options(args.option),
             input_paths=[args.aircraft, args.flights],
+            versions_root=args.versions_root,
         )
         print(report)
         return 0

@@ -6,9 +6,9 @@ Order of work, and why:
 2. Check the output contract: exact columns and types, no NULL key.  That is
    one small aggregate job; it runs before the target is touched, so a bad
    result leaves the previous table in place and writes no marker.
-3. Replace the target in full (``mode("overwrite")``).  Input and result
-   row counts ride along the write through ``observe``, costing no extra
-   pass over the data.
+3. Replace the target in full: overwrite a path, or write a new version and
+   repoint a catalog table at it.  Input and result row counts ride along
+   the write through ``observe``, costing no extra pass over the data.
 4. Only after the write returned, create or replace the empty marker
    ``processed/<table>/_SUCCESS``, which announces the table to consumers.
 
@@ -27,7 +27,12 @@ from pyspark.sql import functions as F
 from hourbook.operators.contract import ContractReport, enforce_status_contract
 from hourbook.operators.rollup import roll_up
 from hourbook.schemas import DEFAULT_STATUS_TABLE, STATUS_SCHEMA
-from hourbook.sinks.tables import overwrite_table, reject_target_among_inputs, write_success_marker
+from hourbook.sinks.tables import (
+    overwrite_table,
+    reject_target_among_inputs,
+    replace_table_version,
+    write_success_marker,
+)
 
 log = logging.getLogger(__name__)
 
@@ -63,16 +68,26 @@ def run_flight_hours_job(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     input_paths: list[str] | None = None,
+    versions_root: str | None = None,
 ) -> RunReport:
     """Roll up, check, replace the target, then mark it complete.
 
-    ``target_path`` is where the table's files go; without it the table is
-    written through ``fmt``/``options`` alone (a catalog or warehouse target
-    named ``table``).  ``input_paths`` lists the job's sources, so a target
-    that overlaps one is refused before anything is written.
+    Where the table goes:
+
+    * ``target_path``: the table's files are replaced in place with Spark's
+      overwrite (a write that crashes midway leaves the path incomplete);
+    * ``versions_root``: catalog table ``table`` is pointed at a freshly
+      written version under that folder in one catalog update, so a failed
+      write leaves the previous content in place;
+    * neither: written through ``fmt``/``options`` (a catalog table, or a
+      warehouse connector that replaces ``table`` itself).
+
+    ``input_paths`` lists the job's sources, so a target that overlaps one
+    is refused before anything is written.
     """
-    if target_path is not None and input_paths:
-        reject_target_among_inputs(spark, target_path, input_paths)
+    for target in (target_path, versions_root):
+        if target is not None and input_paths:
+            reject_target_among_inputs(spark, target, input_paths)
 
     contract = enforce_status_contract(roll_up(aircraft, flights))
 
@@ -82,6 +97,8 @@ def run_flight_hours_job(
 
     if target_path is not None:
         overwrite_table(status, path=target_path, fmt=fmt, options=options)
+    elif versions_root is not None:
+        replace_table_version(spark, status, table, versions_root, fmt)
     elif fmt == "parquet":
         overwrite_table(status, table=table, fmt=fmt, options=options)
     else:

@@ -10,6 +10,8 @@ contract first.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.session import qualified, touch_empty
@@ -62,3 +64,28 @@ def reject_target_among_inputs(spark: SparkSession, target: str, inputs: list[st
         src = qualified(spark, source)
         if src == dest or src.startswith(dest + "/") or dest.startswith(src + "/"):
             raise ValueError(f"target {target} overlaps input {source}")
+
+
+def replace_table_version(
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    versions_root: str,
+    fmt: str = "parquet",
+) -> str:
+    """Publish ``df`` as a new version of catalog table ``table``; returns its location.
+
+    The rows go to a fresh folder under ``versions_root`` first.  Only when
+    that write has succeeded is the table pointed at the new folder, in one
+    catalog update, so readers see either the old or the new content and a
+    failed write leaves the table exactly as it was.  Earlier versions stay
+    where they are for their retention policy to handle.
+    """
+    location = f"{versions_root.rstrip('/')}/v={uuid.uuid4().hex}"
+    df.write.format(fmt).save(location)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=location, source=fmt)
+    return location

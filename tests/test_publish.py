@@ -118,3 +118,41 @@ def test_failed_write_leaves_table_and_writes_no_marker(spark, scratch_dir):
         )
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == before
     assert not os.path.exists(os.path.join(scratch_dir, "other"))
+
+
+def _failing_snapshot(spark):
+    """Made-up snapshot whose totals fail to compute for one row, mid-write.
+
+    The contract check counts rows and keys only, so it passes; the failure
+    fires while the table is being written.
+    """
+    from pyspark.sql import functions as F
+
+    rows = [(f"A{i}", "M", float(i)) for i in range(50)] + [("BOOM", "M", 1.0)]
+    df = spark.createDataFrame(rows, AIRCRAFT_SCHEMA).repartition(4)
+    total = F.when(F.col("aircraft_id") == "BOOM", F.raise_error(F.lit("export broke"))).otherwise(
+        F.col("initial_total_flight_hours")
+    )
+    return df.withColumn("initial_total_flight_hours", total.cast("double"))
+
+
+def test_versioned_table_survives_a_failed_write(spark, scratch_dir):
+    aircraft, flights = _inputs(spark)
+    versions = os.path.join(scratch_dir, "versions")
+    bucket = os.path.join(scratch_dir, "bucket")
+    run_flight_hours_job(spark, aircraft, flights, bucket, table="status_versioned", versions_root=versions)
+    before = sorted(tuple(r) for r in spark.table("status_versioned").collect())
+    assert len(before) == 2
+    marker = os.path.join(bucket, "processed", "status_versioned", "_SUCCESS")
+    stamp = os.stat(marker).st_mtime_ns
+
+    with pytest.raises(Exception, match="export broke"):
+        run_flight_hours_job(
+            spark, _failing_snapshot(spark), flights, bucket, table="status_versioned", versions_root=versions
+        )
+    assert sorted(tuple(r) for r in spark.table("status_versioned").collect()) == before
+    assert os.stat(marker).st_mtime_ns == stamp
+
+    bigger = spark.createDataFrame([("A1", "M", 1.0), ("A2", "M", 2.0), ("A3", "M", 3.0)], AIRCRAFT_SCHEMA)
+    run_flight_hours_job(spark, bigger, flights, bucket, table="status_versioned", versions_root=versions)
+    assert spark.table("status_versioned").count() == 3
