@@ -11,6 +11,10 @@ per-batch step runs in ``foreachBatch``: the complete set of current sums
 (one row per key, bounded by the fleet, not by the log) is applied to the
 static snapshot with the batch roll-up and replaces the status table.  A
 replayed batch rewrites the same result, so the step is idempotent.
+
+The status table is either a path, overwritten in each batch, or (with
+``versions_root``) a catalog table repointed at a new version after each
+batch, so that readers never see a half-written table.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourbook.operators.rollup import recent_hours, updated_status
 from hourbook.schemas import FLIGHT_SCHEMA
-from hourbook.sinks.tables import overwrite_table
+from hourbook.sinks.tables import overwrite_table, replace_table_version
 from hourbook.sources.tables import stream_parquet
 
 
@@ -28,18 +32,24 @@ def start_streaming_rollup(
     spark: SparkSession,
     aircraft: DataFrame,
     flights_path: str,
-    status_path: str,
+    status_path: str | None,
     checkpoint_path: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    table: str | None = None,
+    versions_root: str | None = None,
 ) -> StreamingQuery:
-    """Start the query; the status table at ``status_path`` is current after each batch."""
+    """Start the query; the status table is current after each batch."""
     flights = stream_parquet(spark, flights_path, FLIGHT_SCHEMA, max_files_per_trigger)
     sums = recent_hours(flights)
 
     def publish(batch_sums: DataFrame, _epoch_id: int) -> None:
-        overwrite_table(updated_status(aircraft, batch_sums), path=status_path, fmt=fmt)
+        status = updated_status(aircraft, batch_sums)
+        if versions_root is not None and table is not None:
+            replace_table_version(batch_sums.sparkSession, status, table, versions_root, fmt)
+        else:
+            overwrite_table(status, path=status_path, fmt=fmt)
 
     return (
         sums.writeStream.outputMode("complete")

@@ -155,3 +155,18 @@ def test_unique_notifications_with_a_horizon(spark, sf01, scratch_dir):
     assert out.count() == out.select("id").distinct().count()
     want = notifications(events, BUCKET).dropDuplicates(["id"])
     assert_same_rows(_rows(out), _rows(want))
+
+
+def test_streaming_rollup_into_a_versioned_table(spark, sf01, scratch_dir):
+    snapshot = spark.read.parquet(f"{sf01}/fleet_snapshot.parquet")
+    flights = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{sf01}/flight_log.parquet")
+    files = _split(spark, flights, scratch_dir, 4)
+    source, ckpt = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "ckpt")
+    versions = os.path.join(scratch_dir, "versions")
+    _deliver(files, source)
+    start_streaming_rollup(
+        spark, snapshot, source, None, ckpt, max_files_per_trigger=2,
+        table="status_streamed", versions_root=versions,
+    ).awaitTermination()
+    assert_same_rows(_rows(spark.table("status_streamed")), _rows(roll_up(snapshot, flights)))
+    assert len(glob.glob(os.path.join(versions, "v=*"))) == 2
