@@ -13,6 +13,8 @@ Two routes:
   therefore at least once; consumers de-duplicate on the event id carried
   as an attribute.
 
+``pubsub_publisher_factory`` builds Cloud Pub/Sub publishers on the
+executors (the client library must be installed there).
 ``FolderPublisher`` is a publisher whose broker is a shared folder: each
 message becomes one file, acknowledged once it is closed.  It lets a
 deployment without a broker client (or a test) run the same code path.
@@ -68,6 +70,29 @@ class FolderPublisher:
         return self._pool.submit(self._write, data)
 
 
+class _TopicPublisher:
+    """Adapts a client whose ``publish(topic, data=..., **attributes)`` returns a future."""
+
+    def __init__(self, client, topic_path: str):
+        self._client = client
+        self._topic_path = topic_path
+
+    def publish(self, data: bytes, **attributes: str) -> Future:
+        return self._client.publish(self._topic_path, data=data, **attributes)
+
+
+def pubsub_publisher_factory(project: str, topic: str) -> Callable[[], Publisher]:
+    """Publishers for a Cloud Pub/Sub topic; the client library is imported on the executors."""
+
+    def make() -> Publisher:
+        from google.cloud import pubsub_v1
+
+        client = pubsub_v1.PublisherClient()
+        return _TopicPublisher(client, client.topic_path(project, topic))
+
+    return make
+
+
 def publish_messages(
     messages: DataFrame,
     publisher_factory: Callable[[], Publisher],

@@ -74,3 +74,36 @@ def test_folder_publisher_takes_file_uris(scratch_dir):
     assert local_folder(f"{scratch_dir}/b") == f"{scratch_dir}/b"
     with pytest.raises(ValueError):
         local_folder("gs://bucket/folder")
+
+
+def test_pubsub_factory_adapts_the_client(monkeypatch):
+    import sys
+    import types
+
+    sent = []
+
+    class FakeClient:
+        """Stands in for the Pub/Sub client: records calls, acknowledges at once."""
+
+        def topic_path(self, project, topic):
+            return f"projects/{project}/topics/{topic}"
+
+        def publish(self, topic_path, data, **attributes):
+            sent.append((topic_path, data, attributes))
+            future = Future()
+            future.set_result("m-1")
+            return future
+
+    module = types.ModuleType("google.cloud.pubsub_v1")
+    module.PublisherClient = FakeClient
+    monkeypatch.setitem(sys.modules, "google.cloud.pubsub_v1", module)
+    monkeypatch.setitem(sys.modules, "google.cloud", types.ModuleType("google.cloud"))
+    sys.modules["google.cloud"].pubsub_v1 = module
+    monkeypatch.setitem(sys.modules, "google", types.ModuleType("google"))
+    sys.modules["google"].cloud = sys.modules["google.cloud"]
+
+    from hourbook.sinks.broker import pubsub_publisher_factory
+
+    publisher = pubsub_publisher_factory("proj", "done")()
+    assert publisher.publish(b"x", event_id="e1").result(timeout=1) == "m-1"
+    assert sent == [("projects/proj/topics/done", b"x", {"event_id": "e1"})]
