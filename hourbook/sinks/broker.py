@@ -52,7 +52,7 @@ def local_folder(folder: str) -> str:
 class FolderPublisher:
     """Writes each message to ``<folder>/<message id>.msg``; the id is the acknowledgement."""
 
-    def __init__(self, folder: str, workers: int = 4):
+    def __init__(self, folder: str, workers: int = 16):
         self.folder = local_folder(folder)
         self._pool = ThreadPoolExecutor(max_workers=workers)
         os.makedirs(self.folder, exist_ok=True)
