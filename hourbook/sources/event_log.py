@@ -15,15 +15,39 @@ from pyspark.sql import functions as F
 from hourbook.schemas import EVENT_JSON_SCHEMA
 
 
+# Strict JSON: double-quoted strings only, no raw control characters.  The
+# only field read is the corrupt-record column, which is set for text that
+# does not parse.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "mode": "PERMISSIVE",
+}
+_CORRUPT_ONLY = "_corrupt_record string"
+
+
+def _parses_strictly(text: Column) -> Column:
+    parsed = F.from_json(text, _CORRUPT_ONLY, _STRICT)
+    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one well-formed JSON object.
 
-    ``json_object_keys`` is non-NULL only for a valid object; wrapping the
-    text in brackets and asking for a one-element array rejects anything
-    after the closing brace, such as a second value or stray characters.
+    Three built-in checks, each a single JSON parse in the JVM:
+
+    * the text parses strictly as an object at its root (an array, a
+      number, ``null`` or blank text does not);
+    * wrapped in brackets it is a one-element array, and wrapped as the
+      value of an outer object it still parses.  Text after the closing
+      brace cannot end both wrappers early, so together they reject any
+      trailing content, such as a second value or stray characters.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & one_value, F.lit(False))
+    as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    as_field = _parses_strictly(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(_parses_strictly(text) & as_array & as_field, F.lit(False))
 
 
 def parse_event_lines(lines: DataFrame, value: str = "value") -> DataFrame:

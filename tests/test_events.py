@@ -90,7 +90,7 @@ def test_notified_audit_rows_match_backfill(spark, sf01):
 
 
 # Made-up event-log lines: valid objects, objects lacking fields, and text
-# that is not one JSON object.
+# that is not one JSON object (line 17 holds a raw control character).
 LOG_LINES = [
     (0, '{"id":"1","type":"%s","time":"t","data":{"bucket":"%s","name":"processed/t/_SUCCESS"}}'
         % (OBJECT_FINALIZED, BUCKET)),
@@ -112,6 +112,12 @@ LOG_LINES = [
     (14, '{"id":"15","type":"%s","data":{"bucket":"%s","name":"processed/t/_SUCCESS"}} trailing'
         % (OBJECT_FINALIZED, BUCKET)),
     (15, '{"a":1}{"b":2}'),
+    (16, "{'id':'single quotes'}"),
+    (17, '{"id":"raw\x01control"}'),
+    (18, '{"id":"17"}]'),
+    (19, '{"id":"19"}} , "x": {'),
+    (20, '{"id":NaN}'),
+    (21, '{"id":"21"}\n'),
 ]
 
 
@@ -121,13 +127,13 @@ def _log(spark):
 
 def test_event_log_rejects(spark):
     got = sorted(r["log_offset"] for r in event_log_rejects(_log(spark)).collect())
-    assert got == [6, 7, 8, 9, 10, 11, 12, 13, 14, 15]
+    assert got == [6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 20]
 
 
 def test_event_log_parse_and_messages(spark):
     parsed = parse_event_lines(_log(spark))
     assert parsed.columns == ["log_offset", "id", "type", "time", "data"]
-    assert sorted(r["log_offset"] for r in parsed.collect()) == [0, 1, 2, 3, 4, 5]
+    assert sorted(r["log_offset"] for r in parsed.collect()) == [0, 1, 2, 3, 4, 5, 21]
     messages = {r["log_offset"]: r for r in event_log_messages(_log(spark), BUCKET).collect()}
     assert sorted(messages) == [0, 1, 2]
     assert messages[1]["table_name"] == "été"
