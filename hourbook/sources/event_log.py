@@ -29,8 +29,14 @@ _CORRUPT_ONLY = "_corrupt_record string"
 
 
 def _parses_strictly(text: Column) -> Column:
-    parsed = F.from_json(text, _CORRUPT_ONLY, _STRICT)
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    """True when ``text`` is one JSON object at its root, read strictly.
+
+    Blank text parses to NULL and bad text fills the corrupt-record field;
+    a single null-safe comparison with the clean result tells both apart
+    while referring to the parse only once.
+    """
+    clean = F.struct(F.lit(None).cast("string").alias("_corrupt_record"))
+    return F.from_json(text, _CORRUPT_ONLY, _STRICT).eqNullSafe(clean)
 
 
 def is_json_object(text: Column) -> Column:
