@@ -170,3 +170,28 @@ def test_streaming_rollup_into_a_versioned_table(spark, sf01, scratch_dir):
     ).awaitTermination()
     assert_same_rows(_rows(spark.table("status_streamed")), _rows(roll_up(snapshot, flights)))
     assert len(glob.glob(os.path.join(versions, "v=*"))) == 2
+
+
+def test_stream_stopped_midway_then_restarted(spark, sf01, scratch_dir):
+    import time
+
+    events = spark.read.schema(STORAGE_EVENT_SCHEMA).parquet(f"{sf01}/storage_events.parquet")
+    files = _split(spark, events, scratch_dir, 8)
+    source, outbox, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "outbox", "ckpt"))
+    _deliver(files, source)
+    query = start_notification_stream(
+        spark, source, outbox, ckpt, BUCKET,
+        trigger={"processingTime": "200 milliseconds"}, max_files_per_trigger=1,
+    )
+    deadline = time.monotonic() + 60
+    while time.monotonic() < deadline:
+        progress = query.lastProgress
+        if progress and progress["batchId"] >= 2:
+            break
+        time.sleep(0.1)
+    query.stop()
+    stopped_at = read_outbox(spark, outbox).count()
+    assert 0 < stopped_at < notifications(events, BUCKET).count()
+
+    start_notification_stream(spark, source, outbox, ckpt, BUCKET).awaitTermination()
+    assert_same_rows(_rows(read_outbox(spark, outbox)), _rows(notifications(events, BUCKET)))
