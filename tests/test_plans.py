@@ -78,3 +78,18 @@ def test_rollup_counts_read_the_flight_log_once(spark, sf01):
     plan = _plan(jobs.rollup_row_counts(spark, sf01))
     assert "Join" not in plan
     assert plan.count("flight_log.parquet") == 1
+
+
+JOB_NAMES = sorted(
+    name for name, value in vars(jobs).items()
+    if callable(value) and not name.startswith("_") and f"{name.upper()}_SQL" in vars(jobs)
+)
+
+
+def test_no_job_pairs_rows_or_runs_python(spark, sf001):
+    assert len(JOB_NAMES) >= 40
+    for name in JOB_NAMES:
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+        assert "CartesianProduct" not in plan, name
+        assert "NestedLoopJoin" not in plan, name
+        assert not any(node in plan for node in PYTHON_NODES), name
