@@ -212,3 +212,14 @@ def test_status_preview_is_a_sub_multiset(spark, sf01, odd):
         assert len(sample) == min(10, jobs.updated_status(spark, tables).count())
         finite = Counter(r for r in sample if r[2] == r[2])
         assert all(status[row] >= n for row, n in finite.items())
+
+
+def test_show_preview_prints_whole_values(spark, capsys):
+    from hourbook.operators import show_preview
+
+    long_model = "Velmor VM-321neo, freighter conversion " * 8
+    status = spark.createDataFrame([("A1", long_model, 1.0)], "aircraft_id string, model string, updated_total_flight_hours double")
+    show_preview(status, 5, label="status")
+    printed = capsys.readouterr().out
+    assert long_model in printed
+    assert "updated_total_flight_hours: double" in printed
