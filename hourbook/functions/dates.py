@@ -3,7 +3,9 @@
 Flight dates stay strings so that a bad one never fails a run.  Reports use
 this check to list the bad ones: exactly ``YYYY-MM-DD`` in ASCII digits,
 naming a real Gregorian date (leap years included, year 1 or later).  The
-check is plain arithmetic, so it runs inside generated code and never throws.
+shape is a regular expression; the calendar check is Spark's own
+string-to-date conversion through ``try_cast``, which gives NULL instead of
+failing for a date such as 2025-02-30.
 """
 
 from __future__ import annotations
@@ -14,28 +16,9 @@ from pyspark.sql import functions as F
 ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4) == 0) & (((year % 100) != 0) | ((year % 400) == 0))
-    return (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
 def is_iso_calendar_date(text: Column) -> Column:
     """True for a valid ``YYYY-MM-DD`` date, false otherwise (NULL stays NULL)."""
-    year = F.substring(text, 1, 4).try_cast("int")
-    month = F.substring(text, 6, 2).try_cast("int")
-    day = F.substring(text, 9, 2).try_cast("int")
-    valid_parts = (
-        (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= days_in_month(year, month))
-    )
+    real_date = text.try_cast("date").isNotNull() & ~text.startswith("0000")
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.when(text.rlike(ISO_DATE_SHAPE), F.coalesce(valid_parts, F.lit(False))).otherwise(
-            F.lit(False)
-        )
+        F.when(text.rlike(ISO_DATE_SHAPE), real_date).otherwise(F.lit(False))
     )
