@@ -8,4 +8,22 @@ notification messages.  Everything is DataFrame operations and built-in
 functions, planned by Catalyst.
 """
 
+from hourbook.operators.events import notifications
+from hourbook.operators.rollup import recent_hours, roll_up, updated_status
+from hourbook.plans.flight_hours_job import run_flight_hours_job
+from hourbook.plans.publish import publish_and_notify
+from hourbook.streaming.notifications import start_notification_stream
+from hourbook.streaming.rollup import start_streaming_rollup
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "notifications",
+    "publish_and_notify",
+    "recent_hours",
+    "roll_up",
+    "run_flight_hours_job",
+    "start_notification_stream",
+    "start_streaming_rollup",
+    "updated_status",
+]
