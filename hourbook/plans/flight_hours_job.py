@@ -58,6 +58,18 @@ def _observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
 
 
+def _rows_seen(observation: Observation, df: DataFrame) -> int:
+    """The count observed during the write.
+
+    When the optimizer folds an input that is known to be empty away, its
+    observation never reports; only then is the input counted directly.
+    """
+    try:
+        return int(observation.get["rows"])
+    except Exception:
+        return int(df.count())
+
+
 def run_flight_hours_job(
     spark: SparkSession,
     aircraft: DataFrame,
@@ -109,9 +121,9 @@ def run_flight_hours_job(
         table=table,
         target=target_path,
         marker=marker,
-        aircraft_rows=int(a_obs.get.get("rows", 0)),
-        flight_rows=int(f_obs.get.get("rows", 0)),
-        status_rows=int(s_obs.get.get("rows", 0)),
+        aircraft_rows=_rows_seen(a_obs, aircraft),
+        flight_rows=_rows_seen(f_obs, flights),
+        status_rows=_rows_seen(s_obs, status),
         contract=contract,
     )
     log.info(

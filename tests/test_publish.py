@@ -156,3 +156,12 @@ def test_versioned_table_survives_a_failed_write(spark, scratch_dir):
     bigger = spark.createDataFrame([("A1", "M", 1.0), ("A2", "M", 2.0), ("A3", "M", 3.0)], AIRCRAFT_SCHEMA)
     run_flight_hours_job(spark, bigger, flights, bucket, table="status_versioned", versions_root=versions)
     assert spark.table("status_versioned").count() == 3
+
+
+def test_job_with_an_empty_flight_log(spark, scratch_dir):
+    aircraft, _ = _inputs(spark)
+    empty = spark.createDataFrame([], FLIGHT_SCHEMA)
+    target = os.path.join(scratch_dir, "t")
+    report = run_flight_hours_job(spark, aircraft, empty, scratch_dir, target, table="t")
+    assert (report.aircraft_rows, report.flight_rows, report.status_rows) == (2, 0, 2)
+    assert_same_rows([tuple(r) for r in spark.read.parquet(target).collect()], [("A1", "M", 10.0), ("A2", None, 5.0)])
