@@ -516,7 +516,7 @@ def event_log_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     schema = "log_offset bigint, id string, table_name string, payload binary"
-    return spark.read.schema(schema).parquet(f"{run}/outbox")
+    return read_outbox(spark, f"{run}/outbox", schema)
 
 
 EVENT_LOG_REJECTS_SQL = """

@@ -24,6 +24,7 @@ from hourbook.schemas import (
     NOTIFICATION_SCHEMA,
     STORAGE_EVENT_SCHEMA,
 )
+from hourbook.session import path_exists
 from hourbook.sources.event_log import parse_event_lines
 from hourbook.sources.tables import stream_parquet
 
@@ -118,5 +119,11 @@ def start_event_log_stream(
 
 
 def read_outbox(spark: SparkSession, outbox_path: str, schema=NOTIFICATION_SCHEMA) -> DataFrame:
-    """Committed messages of an outbox (only batches its log has committed)."""
+    """Committed messages of an outbox (only batches its log has committed).
+
+    A stream that has not yet run a batch has created no outbox; that reads
+    as no messages.
+    """
+    if not path_exists(spark, outbox_path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(outbox_path)

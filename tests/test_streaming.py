@@ -195,3 +195,12 @@ def test_stream_stopped_midway_then_restarted(spark, sf01, scratch_dir):
 
     start_notification_stream(spark, source, outbox, ckpt, BUCKET).awaitTermination()
     assert_same_rows(_rows(read_outbox(spark, outbox)), _rows(notifications(events, BUCKET)))
+
+
+def test_streams_over_an_empty_folder(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(source)
+    outbox, ckpt = os.path.join(scratch_dir, "outbox"), os.path.join(scratch_dir, "ckpt")
+    start_notification_stream(spark, source, outbox, ckpt, BUCKET).awaitTermination()
+    assert read_outbox(spark, outbox).count() == 0
+    assert read_outbox(spark, outbox).columns == ["id", "table_name", "payload"]
