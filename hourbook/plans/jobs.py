@@ -95,6 +95,9 @@ def _csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CSV_DROPS_TABLE)
 
 
+# The completion sentence in SQL, for the result statements below.
+_MESSAGE_SQL = "'Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.'"
+
 # --- roll-up -----------------------------------------------------------------
 
 
@@ -395,10 +398,8 @@ def flight_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(STATUS_SCHEMA).parquet(target)
 
 
-_MESSAGE_SQL = "'Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.'"
-
-PUBLISH_AND_NOTIFY_SQL = """
-SELECT table_name, encode('Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.') AS payload
+PUBLISH_AND_NOTIFY_SQL = f"""
+SELECT table_name, encode({_MESSAGE_SQL}) AS payload
 FROM (SELECT 'aircraft_status_updated' AS table_name)
 WHERE NOT EXISTS (SELECT 1 FROM fleet_snapshot WHERE aircraft_id IS NULL)
 """
@@ -443,8 +444,8 @@ def event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_audit(_storage_events(spark, tables_dir), watched_bucket(spark))
 
 
-NOTIFICATION_BACKFILL_SQL = r"""
-SELECT id, table_name, encode('Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.') AS payload
+NOTIFICATION_BACKFILL_SQL = rf"""
+SELECT id, table_name, encode({_MESSAGE_SQL}) AS payload
 FROM (SELECT id, regexp_extract(data.name, '^processed/([^/]+)/_SUCCESS\n?$', 1) AS table_name
       FROM storage_events
       WHERE type = 'google.cloud.storage.object.v1.finalized' AND data.bucket = 'fleet-data-q7r2'
@@ -490,8 +491,8 @@ def unique_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _drain_notifications(spark, tables_dir, "unique_notifications", unique=True)
 
 
-EVENT_LOG_NOTIFICATIONS_SQL = r"""
-SELECT log_offset, id, table_name, encode('Pipeline Spark terminé avec succès pour la table BigQuery ''' || table_name || '''.') AS payload
+EVENT_LOG_NOTIFICATIONS_SQL = rf"""
+SELECT log_offset, id, table_name, encode({_MESSAGE_SQL}) AS payload
 FROM (SELECT log_offset, json_extract_string(value, '$.id') AS id,
              regexp_extract(json_extract_string(value, '$.data.name'), '^processed/([^/]+)/_SUCCESS\n?$', 1) AS table_name,
              json_extract_string(value, '$.type') AS type,
