@@ -33,9 +33,9 @@ def start_outbox_delivery(
     )
 
 
-def read_delivered(spark: SparkSession, outbox_path: str) -> DataFrame:
+def read_delivered(spark: SparkSession, outbox_path: str, fmt: str = "parquet") -> DataFrame:
     """All delivered messages, without the batch column."""
     columns = NOTIFICATION_SCHEMA.fieldNames()
     if not path_exists(spark, outbox_path):
         return spark.createDataFrame([], NOTIFICATION_SCHEMA)
-    return spark.read.schema(NOTIFICATION_SCHEMA).parquet(outbox_path).select(*columns)
+    return spark.read.format(fmt).schema(NOTIFICATION_SCHEMA).load(outbox_path).select(*columns)
