@@ -37,6 +37,10 @@ class PublishLayout:
     def table_path(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
+    @property
+    def versions(self) -> str:
+        return f"{self.root}/versions"
+
     @property
     def marker_root(self) -> str:
         return f"{self.root}/bucket"
@@ -71,11 +75,22 @@ def publish_and_notify(
     bucket: str,
     table: str = DEFAULT_STATUS_TABLE,
     template: str = MESSAGE_TEMPLATE,
+    versioned: bool = False,
 ) -> tuple[RunReport, DataFrame]:
-    """Publish ``table`` and return the run report and the message the run caused."""
-    report = run_flight_hours_job(
-        spark, aircraft, flights, layout.marker_root, target_path=layout.table_path(table), table=table
-    )
+    """Publish ``table`` and return the run report and the message the run caused.
+
+    With ``versioned``, ``table`` is a catalog table repointed at a new
+    version under the layout's versions folder; otherwise its files live at
+    the layout's table path and are replaced in place.
+    """
+    if versioned:
+        report = run_flight_hours_job(
+            spark, aircraft, flights, layout.marker_root, table=table, versions_root=layout.versions
+        )
+    else:
+        report = run_flight_hours_job(
+            spark, aircraft, flights, layout.marker_root, target_path=layout.table_path(table), table=table
+        )
     event_id = record_marker_event(spark, layout.event_dir, bucket, table)
     query = start_notification_stream(
         spark, layout.event_dir, layout.outbox, layout.checkpoint, bucket, template

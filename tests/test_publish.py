@@ -165,3 +165,11 @@ def test_job_with_an_empty_flight_log(spark, scratch_dir):
     report = run_flight_hours_job(spark, aircraft, empty, scratch_dir, target, table="t")
     assert (report.aircraft_rows, report.flight_rows, report.status_rows) == (2, 0, 2)
     assert_same_rows([tuple(r) for r in spark.read.parquet(target).collect()], [("A1", "M", 10.0), ("A2", None, 5.0)])
+
+
+def test_versioned_publish_and_notify(spark, scratch_dir):
+    aircraft, flights = _inputs(spark)
+    layout = PublishLayout(scratch_dir)
+    _, messages = publish_and_notify(spark, aircraft, flights, layout, BUCKET, table="status_pub", versioned=True)
+    assert [r["table_name"] for r in messages.collect()] == ["status_pub"]
+    assert spark.table("status_pub").count() == 2
