@@ -93,3 +93,13 @@ def test_no_job_pairs_rows_or_runs_python(spark, sf001):
         assert "CartesianProduct" not in plan, name
         assert "NestedLoopJoin" not in plan, name
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_contract_check_reads_only_the_snapshot(spark, sf01):
+    from hourbook.operators import roll_up, status_contract_check
+
+    snapshot = spark.read.parquet(f"{sf01}/fleet_snapshot.parquet")
+    flights = spark.read.parquet(f"{sf01}/flight_log.parquet")
+    plan = _plan(status_contract_check(roll_up(snapshot, flights)))
+    assert "flight_log.parquet" not in plan
+    assert "Join" not in plan
