@@ -5,6 +5,7 @@ from hourbook.streaming.notifications import (
     notification_messages,
     read_outbox,
     start_event_log_stream,
+    start_event_text_stream,
     start_notification_stream,
 )
 from hourbook.streaming.rollup import start_streaming_rollup
@@ -14,6 +15,7 @@ __all__ = [
     "notification_messages",
     "read_outbox",
     "start_event_log_stream",
+    "start_event_text_stream",
     "start_notification_stream",
     "start_streaming_rollup",
 ]

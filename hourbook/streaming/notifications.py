@@ -25,7 +25,7 @@ from hourbook.schemas import (
     STORAGE_EVENT_SCHEMA,
 )
 from hourbook.session import path_exists
-from hourbook.sources.event_log import parse_event_lines
+from hourbook.sources.event_log import parse_event_lines, stream_event_text
 from hourbook.sources.tables import stream_parquet
 
 DRAIN = {"availableNow": True}
@@ -118,6 +118,23 @@ def start_event_log_stream(
     return _start_append(messages, outbox_path, checkpoint_path, trigger, name)
 
 
+def start_event_text_stream(
+    spark: SparkSession,
+    log_path: str,
+    outbox_path: str,
+    checkpoint_path: str,
+    bucket: str,
+    template: str = MESSAGE_TEMPLATE,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Stream a folder of JSON-lines event files into the outbox."""
+    events = stream_event_text(spark, log_path, max_files_per_trigger)
+    messages = notifications(events, bucket, template)
+    return _start_append(messages, outbox_path, checkpoint_path, trigger, name)
+
+
 def read_outbox(spark: SparkSession, outbox_path: str, schema=NOTIFICATION_SCHEMA) -> DataFrame:
     """Committed messages of an outbox (only batches its log has committed).
 

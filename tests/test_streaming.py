@@ -124,21 +124,13 @@ def test_stream_jobs_over_table_folders(spark, sf01):
 
 
 def test_json_lines_event_log_folder(spark, sf01, scratch_dir):
-    from hourbook.sources import stream_event_text
+    from hourbook.streaming import start_event_text_stream
 
     lines = spark.read.schema(EVENT_LOG_LINE_SCHEMA).parquet(f"{sf01}/event_log_lines.parquet")
     folder = os.path.join(scratch_dir, "log")
     lines.select("value").repartition(3).write.text(folder)
     outbox, ckpt = os.path.join(scratch_dir, "outbox"), os.path.join(scratch_dir, "ckpt")
-    stream = stream_event_text(spark, folder, max_files_per_trigger=1)
-    query = (
-        notifications(stream, BUCKET)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start(outbox)
-    )
-    query.awaitTermination()
+    start_event_text_stream(spark, folder, outbox, ckpt, BUCKET, max_files_per_trigger=1).awaitTermination()
     want = event_log_messages(lines, BUCKET).drop("log_offset")
     assert_same_rows(_rows(read_outbox(spark, outbox)), _rows(want))
 
