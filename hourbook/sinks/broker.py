@@ -69,6 +69,9 @@ class FolderPublisher:
     def publish(self, data: bytes, **attributes: str) -> Future:
         return self._pool.submit(self._write, data)
 
+    def close(self) -> None:
+        self._pool.shutdown(wait=True)
+
 
 class _TopicPublisher:
     """Adapts a client whose ``publish(topic, data=..., **attributes)`` returns a future."""
@@ -106,15 +109,20 @@ def publish_messages(
 
     def publish_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         publisher = publisher_factory()
-        for batch in batches:
-            futures = [
-                publisher.publish(bytes(payload), event_id=str(event_id), table=str(table))
-                for event_id, table, payload in zip(batch["id"], batch["table_name"], batch["payload"])
-            ]
-            acked = [future.result(timeout=timeout) for future in futures]
-            yield pd.DataFrame(
-                {"id": batch["id"], "table_name": batch["table_name"], "message_id": [str(a) for a in acked]}
-            )
+        try:
+            for batch in batches:
+                futures = [
+                    publisher.publish(bytes(payload), event_id=str(event_id), table=str(table))
+                    for event_id, table, payload in zip(batch["id"], batch["table_name"], batch["payload"])
+                ]
+                acked = [future.result(timeout=timeout) for future in futures]
+                yield pd.DataFrame(
+                    {"id": batch["id"], "table_name": batch["table_name"], "message_id": [str(a) for a in acked]}
+                )
+        finally:
+            close = getattr(publisher, "close", None)
+            if close is not None:
+                close()
 
     return messages.select("id", "table_name", "payload").mapInPandas(publish_partition, RECEIPT_SCHEMA)
 
