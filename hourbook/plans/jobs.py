@@ -9,7 +9,8 @@ stream into an outbox) do their work in a fresh folder under the session's
 
 Deployment settings come from the session: ``hourbook.watchedBucket`` (the
 bucket whose markers are announced), ``hourbook.statusTable`` (the name of
-the published table) and ``hourbook.publisherFactory`` (the broker client).
+the published table), ``hourbook.publisherFactory`` (the broker client) and
+``hourbook.previewRows`` (rows of the unordered status preview, 10 by default).
 
 Where SQL can state a job's result, a ``<JOB>_SQL`` constant beside it
 holds that statement in DuckDB's dialect over the same tables, registered
@@ -64,6 +65,7 @@ DEFAULT_WATCHED_BUCKET = "fleet-data-q7r2"
 WATCHED_BUCKET_KEY = "hourbook.watchedBucket"
 STATUS_TABLE_KEY = "hourbook.statusTable"
 PUBLISHER_FACTORY_KEY = "hourbook.publisherFactory"
+PREVIEW_ROWS_KEY = "hourbook.previewRows"
 PREVIEW_ROWS = 10
 
 
@@ -75,6 +77,10 @@ def status_table_name(spark: SparkSession) -> str:
     return spark.conf.get(STATUS_TABLE_KEY, DEFAULT_STATUS_TABLE)
 
 
+def preview_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(PREVIEW_ROWS_KEY, str(PREVIEW_ROWS)))
+
+
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SNAPSHOT_TABLE)
 
@@ -156,7 +162,7 @@ def status_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A few untruncated status rows for a human check."""
-    return diagnostics.preview(updated_status(spark, tables_dir), PREVIEW_ROWS)
+    return diagnostics.preview(updated_status(spark, tables_dir), preview_rows(spark))
 
 
 # --- data-quality reports ----------------------------------------------------

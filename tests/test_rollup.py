@@ -223,3 +223,14 @@ def test_show_preview_prints_whole_values(spark, capsys):
     printed = capsys.readouterr().out
     assert long_model in printed
     assert "updated_total_flight_hours: double" in printed
+
+
+def test_status_preview_size_is_a_setting(spark, sf001):
+    from hourbook.plans import jobs
+
+    spark.conf.set(jobs.PREVIEW_ROWS_KEY, "3")
+    try:
+        assert jobs.status_preview(spark, sf001).count() == 3
+    finally:
+        spark.conf.unset(jobs.PREVIEW_ROWS_KEY)
+    assert jobs.status_preview(spark, sf001).count() == 10
