@@ -101,9 +101,31 @@ def _repeated_keys(df: DataFrame, key: str, content: list[str]) -> DataFrame:
     )
 
 
-def duplicate_flights(flights: DataFrame) -> DataFrame:
-    """Flight ids delivered more than once; versions > 1 means the flight changed."""
-    return _repeated_keys(flights, FLIGHT_ID, [AIRCRAFT_ID, FLIGHT_DATE, DURATION])
+def repeated_values(df: DataFrame, key: str) -> DataFrame:
+    """The non-NULL values of ``key`` that occur in two or more rows.
+
+    One narrow aggregation (partial counts map-side, then a shuffle of keys
+    and counts only), so it is much cheaper than comparing whole rows.
+    """
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select(key)
+    )
+
+
+def duplicate_flights(flights: DataFrame, repeated_ids: DataFrame | None = None) -> DataFrame:
+    """Flight ids delivered more than once; versions > 1 means the flight changed.
+
+    ``repeated_ids``, when given, holds the ids that occur more than once
+    (see ``repeated_values``), typically written out first so that its
+    measured size can decide the join; only those ids' rows are then
+    compared in full.
+    """
+    rows = flights if repeated_ids is None else flights.join(repeated_ids, on=FLIGHT_ID, how="left_semi")
+    return _repeated_keys(rows, FLIGHT_ID, [AIRCRAFT_ID, FLIGHT_DATE, DURATION])
 
 
 def duplicate_aircraft(aircraft: DataFrame) -> DataFrame:

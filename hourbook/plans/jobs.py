@@ -34,7 +34,7 @@ from hourbook.operators.contract import ContractViolation
 from hourbook.plans.flight_hours_job import run_flight_hours_job
 from hourbook.plans.publish import PublishLayout
 from hourbook.plans.publish import publish_and_notify as _publish_and_notify
-from hourbook.schemas import DEFAULT_STATUS_TABLE, NOTIFICATION_SCHEMA, STATUS_SCHEMA
+from hourbook.schemas import DEFAULT_STATUS_TABLE, FLIGHT_ID, NOTIFICATION_SCHEMA, STATUS_SCHEMA
 from hourbook.session import file_size, new_run_dir, path_exists, ship_package
 from hourbook.sinks.broker import FolderPublisher, publish_and_record, read_receipts
 from hourbook.sinks.outbox import read_delivered, start_outbox_delivery
@@ -208,7 +208,17 @@ GROUP BY flight_id HAVING SUM(copies) >= 2
 
 
 def duplicate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_flights(_flights(spark, tables_dir))
+    """Repeated flight ids with their row and version counts.
+
+    Most flight ids occur once, so the ids that repeat are found first with a
+    narrow count and written to the run folder; that table's measured size
+    then lets the planner broadcast it (or sort-merge when it is large), and
+    only the repeated ids' rows are compared in full.
+    """
+    flights = _flights(spark, tables_dir)
+    repeated = f"{new_run_dir(spark, 'duplicate_flights')}/repeated_ids"
+    quality.repeated_values(flights, FLIGHT_ID).write.parquet(repeated)
+    return quality.duplicate_flights(flights, spark.read.schema("flight_id string").parquet(repeated))
 
 
 DUPLICATE_AIRCRAFT_SQL = """
