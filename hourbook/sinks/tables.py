@@ -84,7 +84,8 @@ def replace_table_version(
     location = f"{versions_root.rstrip('/')}/v={uuid.uuid4().hex}"
     df.write.format(fmt).save(location)
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
         spark.catalog.refreshTable(table)
     else:
         spark.catalog.createTable(table, path=location, source=fmt)

@@ -173,3 +173,11 @@ def test_versioned_publish_and_notify(spark, scratch_dir):
     _, messages = publish_and_notify(spark, aircraft, flights, layout, BUCKET, table="status_pub", versioned=True)
     assert [r["table_name"] for r in messages.collect()] == ["status_pub"]
     assert spark.table("status_pub").count() == 2
+
+
+def test_versioned_table_in_a_folder_with_a_quote(spark, scratch_dir):
+    aircraft, flights = _inputs(spark)
+    versions = os.path.join(scratch_dir, "fleet's versions")
+    for _ in range(2):
+        run_flight_hours_job(spark, aircraft, flights, scratch_dir, table="status_quoted", versions_root=versions)
+    assert spark.table("status_quoted").count() == 2
