@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from hourbook.plans import jobs
 
@@ -46,3 +48,50 @@ def test_status_rows_equal_snapshot_rows(spark, request, folder):
     counts = jobs.rollup_row_counts(spark, tables).first()
     assert counts["status_rows"] == counts["aircraft_rows"]
     assert counts["recent_hours_rows"] == jobs.recent_hours(spark, tables).count()
+
+
+KEYS = st.sampled_from(["AC1", "ac1", " AC1", "AC1\t", "AC2", "AC3 ", "\nAC3", "A C", None])
+HOURS = st.sampled_from([1.5, 0.0, -2.0, None])
+
+
+def _python_reports(snapshot_keys, flights):
+    exact = {k for k in snapshot_keys if k is not None}
+    normalized = {k.strip(" \t\r\n").upper() for k in exact}
+    groups: dict = {}
+    for key, hours in flights:
+        groups.setdefault(key, []).append(hours)
+
+    def total(values):
+        present = [v for v in values if v is not None]
+        return math.fsum(present) if present else None
+
+    unmatched = sorted(
+        ((k, len(v), total(v)) for k, v in groups.items() if k is None or k not in exact),
+        key=lambda row: (row[0] is None, row[0] or ""),
+    )
+    variants = sorted(
+        (k, k.strip(" \t\r\n").upper(), n, h)
+        for k, n, h in unmatched
+        if k is not None and k.strip(" \t\r\n").upper() in normalized
+    )
+    return unmatched, variants
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(KEYS, max_size=6), st.lists(st.tuples(KEYS, HOURS), max_size=25))
+def test_key_reports_match_python(spark, snapshot_keys, flights):
+    from hourbook.operators import key_spelling_variants, unmatched_flights
+    from hourbook.schemas import AIRCRAFT_SCHEMA, FLIGHT_SCHEMA
+
+    aircraft = spark.createDataFrame([(k, "M", 1.0) for k in snapshot_keys], AIRCRAFT_SCHEMA)
+    log = spark.createDataFrame([(f"F{i}", k, None, h) for i, (k, h) in enumerate(flights)], FLIGHT_SCHEMA)
+    want_unmatched, want_variants = _python_reports(snapshot_keys, flights)
+    got_unmatched = sorted(
+        (tuple(r) for r in unmatched_flights(aircraft, log).collect()),
+        key=lambda row: (row[0] is None, row[0] or ""),
+    )
+    assert len(got_unmatched) == len(want_unmatched)
+    for got, want in zip(got_unmatched, want_unmatched):
+        assert got[:2] == want[:2] and _same(got[2], want[2])
+    got_variants = sorted(tuple(r) for r in key_spelling_variants(aircraft, log).collect())
+    assert [v[:3] for v in got_variants] == [v[:3] for v in want_variants]
