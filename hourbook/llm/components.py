@@ -41,10 +41,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of integers, in either direction; self-loops
     and repeated edges are ignored, and so are edges with a null end.
     """
-    a, b = edges.columns
-    current = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
-        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("a") != F.col("b"))
-    )
+    edges = edges.toDF("x", "y").where("x <> y")
+    current = edges.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
     current, before = written(spark, current.distinct(), "edges"), None
     while True:
         found = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

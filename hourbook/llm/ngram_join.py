@@ -52,7 +52,7 @@ def size_classes(largest: int, percent: int) -> list[int]:
 
 
 def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two linked, different sets share at least one."""
+    """Keys of which any two linked, different sets share at least one; the lowest byte is the size class."""
     size = len(shingles)
     bounds = size_classes(size, percent)
     own, keys = len(bounds) - 2, []
@@ -70,11 +70,12 @@ def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         np.add.at(sums, slots, mix(shingles + salt))
         named = mix(sums + mix(np.arange(bands, dtype=np.uint64) + (salt << np.uint64(32))))
         full = counts >= BAND_SHINGLES
-        keys.append(named[full])
+        found = [named[full]]
         if full.sum() <= differing:  # too few full bands to be sure of one untouched
-            keys.append(named[(counts > 0) & ~full])
+            found.append(named[(counts > 0) & ~full])
             if (counts > 0).sum() <= differing:
-                keys.append(mix(shingles + (salt << np.uint64(40))))
+                found.append(mix(shingles + (salt << np.uint64(40))))
+        keys += [(x & ~np.uint64(255)) | np.uint64(level & 255) for x in found]
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -126,7 +127,7 @@ def _keyed(keys: list[np.ndarray], names: list[int]) -> pa.RecordBatch:
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by band: every set of a band tied to the band's first."""
+    """From rows sorted by band: every set of a band tied to the band's first, with the size class they meet in."""
     band, hub = None, 0
     for batch in batches:
         if not len(batch):
@@ -138,7 +139,7 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hubs = np.where(firsts < 0, hub, sets[firsts])
         band, hub = bands[-1], hubs[-1]
         tied = hubs != sets
-        yield pa.RecordBatch.from_arrays([pa.array(hubs[tied]), pa.array(sets[tied])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(bands[tied] & 255), pa.array(hubs[tied]), pa.array(sets[tied])], names=["level", "a", "b"])
 
 
 def _shingled(words: int):
@@ -148,8 +149,8 @@ def _shingled(words: int):
                 part = batch.slice(first, 256)
                 sets = [x.tobytes() for x in shingle_sets(part.column("text"), words)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), part.column("pool"), pa.array(sets, pa.binary())],
-                    names=["set_id", "pool", "shingles"],
+                    [part.column("set_id"), part.column("pools"), pa.array(sets, pa.binary())],
+                    names=["set_id", "pools", "shingles"],
                 )
 
     return run
@@ -292,19 +293,26 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     owners = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.first("n_shingles").alias("size"))
 
     bands = texts.select("text").mapInArrow(_bands(words, percent), "band bigint, set_id bigint")
-    met = bands.repartition("band").sortWithinPartitions("band", "set_id").mapInArrow(_stars, "a bigint, b bigint")
-    pooled = connected_components(spark, met).select(F.col("node").alias("set_id"), F.col("root").alias("pool"))
-    pooled = written(spark, pooled.join(owners, "set_id"), "candidates")
+    met = bands.repartition("band").sortWithinPartitions("band", "set_id").mapInArrow(_stars, "level bigint, a bigint, b bigint")
+    met = written(spark, met.distinct(), "candidates")
+    # A set is a candidate once in each size class, or chains of sizes would tie all candidates together.
+    place = {x: F.xxhash64("level", x) for x in ("a", "b")}
+    pooled = connected_components(spark, met.select(place["a"], place["b"]))
+    places = met.select(place["a"].alias("node"), F.col("a").alias("set_id")).union(met.select(place["b"], "b")).distinct()
+    pooled = pooled.join(places, "node").join(owners, "set_id").select("set_id", "owner", "size", F.col("root").alias("pool"))
+    pooled = written(spark, pooled, "pooled")
     pools = pooled.groupBy("pool").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles")).select(
         "pool", "sets", F.greatest(F.ceil(F.col("sets") / BLOCK_DOCS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
     pools = written(spark, pools, "pools")
 
-    wanted = pooled.select(F.col("owner").alias("doc_id"), "set_id", "pool")
+    wanted = pooled.groupBy(F.col("owner").alias("doc_id"), "set_id").agg(F.collect_list("pool").alias("pools"))  # at most two
+    wanted = written(spark, wanted, "wanted")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    sets = texts.join(wanted, "doc_id").select("set_id", "pool", "text")
-    sets = written(spark, sets.mapInArrow(_shingled(words), "set_id bigint, pool bigint, shingles binary"), "candidate-sets")
+    sets = texts.join(wanted, "doc_id").select("set_id", "pools", "text")
+    sets = written(spark, sets.mapInArrow(_shingled(words), "set_id bigint, pools array<bigint>, shingles binary"), "candidate-sets")
+    sets = sets.select("set_id", F.explode("pools").alias("pool"), "shingles")
 
     roots = connected_components(spark, _links(spark, sets, pools, percent))
     roots = roots.join(owners, roots.node == owners.set_id).select("set_id", "root", "owner")
