@@ -12,10 +12,12 @@ import argparse
 import logging
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from hourbook.plans.flight_hours_job import run_flight_hours_job
 from hourbook.schemas import DEFAULT_STATUS_TABLE
+from hourbook.session import SCALE_CONF
 from hourbook.sources.csv_files import read_aircraft_csv, read_flights_csv
 from hourbook.streaming.notifications import start_notification_stream
 
@@ -59,7 +61,10 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO)
     args = parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"hourbook-{args.command}").getOrCreate()
+    # Settings given to spark-submit win over the library's own.
+    submitted = SparkConf()
+    own = {k: v for k, v in SCALE_CONF.items() if not submitted.contains(k)}
+    spark = SparkSession.builder.config(map=own).appName(f"hourbook-{args.command}").getOrCreate()
     if args.command == "flight-hours":
         report = run_flight_hours_job(
             spark,

@@ -32,7 +32,6 @@ from hourbook.operators.quality import (
     invalid_durations,
     invalid_flight_dates,
     key_spelling_variants,
-    repeated_values,
     unmatched_flights,
     unusable_totals,
 )
@@ -72,7 +71,6 @@ __all__ = [
     "preview",
     "project_status",
     "recent_hours",
-    "repeated_values",
     "roll_up",
     "rollup_row_counts",
     "row_count",

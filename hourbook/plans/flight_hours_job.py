@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from hourbook.operators.contract import ContractReport, enforce_status_contract
 from hourbook.operators.rollup import roll_up
 from hourbook.schemas import DEFAULT_STATUS_TABLE, STATUS_SCHEMA
+from hourbook.session import new_run_dir
 from hourbook.sinks.tables import (
     overwrite_table,
     reject_target_among_inputs,
@@ -81,20 +82,23 @@ def run_flight_hours_job(
     options: dict[str, str] | None = None,
     input_paths: list[str] | None = None,
     versions_root: str | None = None,
+    announced: str | None = None,
 ) -> RunReport:
     """Roll up, check, replace the target, then mark it complete.
 
     Where the table goes:
 
-    * ``target_path``: the table's files are replaced in place with Spark's
-      overwrite (a write that crashes midway leaves the path incomplete);
+    * ``target_path``: the rows are first written to the run folder, and only
+      when that has succeeded do they replace the table's files, so a failure
+      in the inputs leaves the previous content in place;
     * ``versions_root``: catalog table ``table`` is pointed at a freshly
       written version under that folder in one catalog update, so a failed
       write leaves the previous content in place;
     * neither: written through ``fmt``/``options`` (a catalog table, or a
       warehouse connector that replaces ``table`` itself).
 
-    ``input_paths`` lists the job's sources, so a target that overlaps one
+    The marker announces ``announced``, which is by default ``table`` without
+    its catalog and database.  ``input_paths`` lists the job's sources, so a target that overlaps one
     is refused before anything is written.
     """
     for target in (target_path, versions_root):
@@ -108,15 +112,17 @@ def run_flight_hours_job(
     status, s_obs = _observed_count(conform_status(roll_up(aircraft_obs, flights_obs)), "status_rows")
 
     if target_path is not None:
-        overwrite_table(status, path=target_path, fmt=fmt, options=options)
+        staged = new_run_dir(spark, "staged-status")
+        status.write.parquet(staged)
+        overwrite_table(spark.read.schema(status.schema).parquet(staged), path=target_path, fmt=fmt, options=options)
     elif versions_root is not None:
-        replace_table_version(spark, status, table, versions_root, fmt)
+        target_path = replace_table_version(spark, status, table, versions_root, fmt)
     elif fmt == "parquet":
         overwrite_table(status, table=table, fmt=fmt, options=options)
     else:
         overwrite_table(status, fmt=fmt, options={"table": table, **(options or {})})
 
-    marker = write_success_marker(spark, marker_root, table)
+    marker = write_success_marker(spark, marker_root, announced or table.rpartition(".")[2])
     report = RunReport(
         table=table,
         target=target_path,

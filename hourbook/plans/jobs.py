@@ -34,7 +34,7 @@ from hourbook.operators.contract import ContractViolation
 from hourbook.plans.flight_hours_job import run_flight_hours_job
 from hourbook.plans.publish import PublishLayout
 from hourbook.plans.publish import publish_and_notify as _publish_and_notify
-from hourbook.schemas import DEFAULT_STATUS_TABLE, FLIGHT_ID, NOTIFICATION_SCHEMA, STATUS_SCHEMA
+from hourbook.schemas import AIRCRAFT_ID, AIRCRAFT_SCHEMA, DEFAULT_STATUS_TABLE, NOTIFICATION_SCHEMA, STATUS_SCHEMA
 from hourbook.session import file_size, new_run_dir, path_exists, ship_package
 from hourbook.sinks.broker import FolderPublisher, publish_and_record, read_receipts
 from hourbook.sinks.outbox import read_delivered, start_outbox_delivery
@@ -161,8 +161,13 @@ def status_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A few untruncated status rows for a human check."""
-    return diagnostics.preview(updated_status(spark, tables_dir), preview_rows(spark))
+    """A few untruncated status rows for a human check.
+
+    The snapshot rows are taken first, so only their flights are summed.
+    """
+    sample = diagnostics.preview(_snapshot(spark, tables_dir), preview_rows(spark)).collect()
+    flights = _flights(spark, tables_dir).where(F.col(AIRCRAFT_ID).isin([row[AIRCRAFT_ID] for row in sample]))
+    return rollup.roll_up(spark.createDataFrame(sample, AIRCRAFT_SCHEMA), flights)
 
 
 # --- data-quality reports ----------------------------------------------------
@@ -208,17 +213,7 @@ GROUP BY flight_id HAVING SUM(copies) >= 2
 
 
 def duplicate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeated flight ids with their row and version counts.
-
-    Most flight ids occur once, so the ids that repeat are found first with a
-    narrow count and written to the run folder; that table's measured size
-    then lets the planner broadcast it (or sort-merge when it is large), and
-    only the repeated ids' rows are compared in full.
-    """
-    flights = _flights(spark, tables_dir)
-    repeated = f"{new_run_dir(spark, 'duplicate_flights')}/repeated_ids"
-    quality.repeated_values(flights, FLIGHT_ID).write.parquet(repeated)
-    return quality.duplicate_flights(flights, spark.read.schema("flight_id string").parquet(repeated))
+    return quality.duplicate_flights(_flights(spark, tables_dir))
 
 
 DUPLICATE_AIRCRAFT_SQL = """
@@ -290,10 +285,10 @@ def unusable_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # CSV line parsing as SQL: data lines minus one trailing CR, fields split on
-# commas outside quotes, enclosing quotes dropped, empty fields NULL.
+# commas outside wholly quoted fields, enclosing quotes dropped, empty fields NULL.
 _CSV_DATA_LINES_SQL = r"""
 SELECT file_path, line_no, line, text,
-       regexp_extract_all(',' || text, ',((?:"[^"]*"|"[^"]*$|[^,"])*)', 1) AS fields
+       regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS fields
 FROM (SELECT file_path, line_no, line, regexp_replace(line, '\r$', '') AS text FROM csv_drops)
 WHERE line_no > 1 AND NOT regexp_full_match(text, '\s*')
 """
@@ -392,26 +387,22 @@ WHERE NOT EXISTS (SELECT 1 FROM ({AIRCRAFT_CSV_SCAN_SQL}) WHERE aircraft_id IS N
 
 
 def flight_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse both CSV exports, publish the status table and its marker; return the table."""
+    """Parse both CSV exports, publish the status table and its marker; return the table.
+
+    A failed contract check or write raises, and the table keeps its content.
+    """
     lines = _csv_drops(spark, tables_dir)
     run = new_run_dir(spark, "flight_hours_job")
-    target = f"{run}/tables/{status_table_name(spark)}"
-    try:
-        run_flight_hours_job(
-            spark,
-            csv_lines.aircraft_csv_scan(lines).drop("file_path", "line_no"),
-            csv_lines.flight_csv_scan(lines).drop("file_path", "line_no"),
-            marker_root=f"{run}/bucket",
-            target_path=target,
-            table=status_table_name(spark),
-            input_paths=[table_path(tables_dir, CSV_DROPS_TABLE)],
-        )
-    except ContractViolation as failure:
-        # The run failed before touching the table: it keeps what it held
-        # before, which for this fresh run folder is nothing.
-        log.error("flight_hours_job failed its contract check: %s", failure)
-        return spark.createDataFrame([], STATUS_SCHEMA)
-    return spark.read.schema(STATUS_SCHEMA).parquet(target)
+    report = run_flight_hours_job(
+        spark,
+        csv_lines.aircraft_csv_scan(lines).drop("file_path", "line_no"),
+        csv_lines.flight_csv_scan(lines).drop("file_path", "line_no"),
+        marker_root=f"{run}/bucket",
+        versions_root=f"{run}/versions",
+        table=status_table_name(spark),
+        input_paths=[table_path(tables_dir, CSV_DROPS_TABLE)],
+    )
+    return spark.read.schema(STATUS_SCHEMA).parquet(report.target)
 
 
 PUBLISH_AND_NOTIFY_SQL = f"""

@@ -83,6 +83,7 @@ def replace_table_version(
     """
     location = f"{versions_root.rstrip('/')}/v={uuid.uuid4().hex}"
     df.write.format(fmt).save(location)
+    table = ".".join(f"`{part.strip('`').replace('`', '``')}`" for part in table.split("."))
     if spark.catalog.tableExists(table):
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")

@@ -54,26 +54,17 @@ def notification_messages(
     bucket: str,
     template: str = MESSAGE_TEMPLATE,
     unique: bool = False,
-    horizon: str | None = None,
 ) -> DataFrame:
     """The messages a stream of storage events calls for.
 
     With ``unique``, a redelivery of an event id already emitted gives no
-    further message.  By default the id filter keeps one state entry per
+    further message.  The id filter keeps one state entry per
     qualifying id in the checkpointed state store, sharded by id across
-    partitions, with no watermark: a late original is still announced.  A
-    ``horizon`` such as ``"3 days"`` bounds that state with a watermark on the
-    event time instead, at the price of dropping originals that arrive later
-    than the horizon behind the newest event.
+    partitions, with no watermark: a late original is still announced.
     """
     if not unique:
         return notifications(events, bucket, template)
-    messages = notifications(events, bucket, template, keep=("time",))
-    if horizon:
-        messages = messages.withWatermark("time", horizon).dropDuplicatesWithinWatermark(["id"])
-    else:
-        messages = messages.dropDuplicates(["id"])
-    return messages.drop("time")
+    return notifications(events, bucket, template).dropDuplicates(["id"])
 
 
 def start_notification_stream(
@@ -87,11 +78,10 @@ def start_notification_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     name: str | None = None,
-    horizon: str | None = None,
 ) -> StreamingQuery:
     """Stream stored events (Parquet, nested ``data``) into the outbox."""
     events = stream_parquet(spark, events_path, STORAGE_EVENT_SCHEMA, max_files_per_trigger)
-    messages = notification_messages(events, bucket, template, unique, horizon)
+    messages = notification_messages(events, bucket, template, unique)
     return _start_append(messages, outbox_path, checkpoint_path, trigger, name)
 
 

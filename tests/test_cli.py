@@ -9,8 +9,8 @@ from hourbook.plans import jobs
 from tests.compare import assert_same_rows
 
 # Made-up exports in the shape the job reads.
-AIRCRAFT = "aircraft_id,model,initial_total_flight_hours\nA001,Boeing 737,15250.5\nA004,Airbus A320,9150.7\n"
-FLIGHTS = "flight_id,aircraft_id,flight_date,flight_duration_hours\nF1,A001,2025-04-18,5.5\nF2,A001,2025-04-19,6.1\n"
+AIRCRAFT = "aircraft_id,model,initial_total_flight_hours\nKITE,Glider,12.5\nOWL,Night plane,31\n"
+FLIGHTS = "flight_id,aircraft_id,flight_date,flight_duration_hours\nnorth-1,KITE,2024-02-03,0.75\nnorth-2,KITE,2024-02-29,2.5\n"
 
 
 def _write(path: str, text: str) -> str:
@@ -32,7 +32,7 @@ def test_flight_hours_command(spark, scratch_dir):
     assert os.path.exists(os.path.join(scratch_dir, "processed", "status", "_SUCCESS"))
     assert_same_rows(
         [tuple(r) for r in spark.read.parquet(target).collect()],
-        [("A001", "Boeing 737", 15262.1), ("A004", "Airbus A320", 9150.7)],
+        [("KITE", "Glider", 15.75), ("OWL", "Night plane", 31.0)],
     )
 
 

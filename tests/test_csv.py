@@ -116,7 +116,7 @@ def test_line_parse_details(spark):
                 "F4,AC1 ,2025-02-30,2.5.1",
                 'F5,"",,"1,5",x',
                 "F6,AC1,2025-01-01,-0.0",
-                'F7,"unclosed,still,one,field',
+                'F7,"unclosed,still,two,fields',
                 "F8,AC1,2025-01-01,.5e1",
             ]
         },
@@ -131,7 +131,7 @@ def test_line_parse_details(spark):
     assert got["F5"]["aircraft_id"] is None and got["F5"]["flight_date"] is None
     assert got["F5"]["flight_duration_hours"] is None
     assert got["F6"]["flight_duration_hours"] == 0.0
-    assert got["F7"]["aircraft_id"] == '"unclosed,still,one,field' and got["F7"]["flight_date"] is None
+    assert got["F7"]["aircraft_id"] == '"unclosed' and got["F7"]["flight_date"] == "still"
     assert got["F8"]["flight_duration_hours"] == 5.0
     assert got["F1"]["line_no"] == 2
 

@@ -135,20 +135,6 @@ def test_json_lines_event_log_folder(spark, sf01, scratch_dir):
     assert_same_rows(_rows(read_outbox(spark, outbox)), _rows(want))
 
 
-def test_unique_notifications_with_a_horizon(spark, sf01, scratch_dir):
-    events = spark.read.schema(STORAGE_EVENT_SCHEMA).parquet(f"{sf01}/storage_events.parquet")
-    files = _split(spark, events, scratch_dir, 3)
-    source, outbox, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "outbox", "ckpt"))
-    _deliver(files, source)
-    start_notification_stream(
-        spark, source, outbox, ckpt, BUCKET, unique=True, horizon="3650 days"
-    ).awaitTermination()
-    out = read_outbox(spark, outbox)
-    assert out.count() == out.select("id").distinct().count()
-    want = notifications(events, BUCKET).dropDuplicates(["id"])
-    assert_same_rows(_rows(out), _rows(want))
-
-
 def test_streaming_rollup_into_a_versioned_table(spark, sf01, scratch_dir):
     snapshot = spark.read.parquet(f"{sf01}/fleet_snapshot.parquet")
     flights = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{sf01}/flight_log.parquet")
