@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from hourbook.llm.merges import MergeTable, WordStore, spread
@@ -137,7 +138,7 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", ids: str = "id
     """
     ship_package(docs.sparkSession)
     kept = [c for c in docs.columns if c not in (text, ids)]
-    schema = docs.select(*kept).schema.add(ids, "array<int>")
+    schema = docs.select(*kept).schema.add(ids, T.ArrayType(T.IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_model(model)
