@@ -22,6 +22,7 @@ from hourbook.schemas import (
     FLIGHT_ID,
     INITIAL_TOTAL,
     MODEL,
+    UPDATED_TOTAL,
     RECENT_HOURS,
 )
 
@@ -155,3 +156,26 @@ def unusable_totals(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
         .select(AIRCRAFT_ID, MODEL, INITIAL_TOTAL, RECENT_HOURS, cause.alias("cause"))
     )
 
+
+def status_delta(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Per aircraft key, how the status table changes from one run to the next.
+
+    A key with several rows is compared by its highest total, where NaN ranks
+    above every number.  NULL is one key.  Both tables are summed together,
+    so nothing is joined.
+    """
+    total = F.col(UPDATED_TOTAL)
+    none = F.lit(None).cast("double")
+    rows = previous.select(AIRCRAFT_ID, F.lit(1).alias("old"), total.alias("previous"), none.alias("new")).union(
+        new.select(AIRCRAFT_ID, F.lit(0), none, total)
+    )
+    return (
+        rows.groupBy(AIRCRAFT_ID)
+        .agg(
+            F.sum("old").alias("previous_rows"),
+            F.sum(1 - F.col("old")).alias("new_rows"),
+            F.max("previous").alias("previous_total"),
+            F.max("new").alias("new_total"),
+        )
+        .withColumn("hours_change", F.round(F.col("new_total") - F.col("previous_total"), 3))
+    )

@@ -231,6 +231,22 @@ def duplicate_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_aircraft(_snapshot(spark, tables_dir))
 
 
+STATUS_DELTA_SQL = f"""
+SELECT aircraft_id, SUM(old) AS previous_rows, SUM(1 - old) AS new_rows,
+       MAX(previous) AS previous_total, MAX(new) AS new_total, ROUND(MAX(new) - MAX(previous), 3) AS hours_change
+FROM (SELECT aircraft_id, 1 AS old, updated_total_flight_hours AS previous, NULL::DOUBLE AS new FROM published_status
+      UNION ALL
+      SELECT aircraft_id, 0, NULL::DOUBLE, updated_total_flight_hours FROM ({UPDATED_STATUS_SQL}))
+GROUP BY aircraft_id
+"""
+
+
+def status_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a new roll-up would change in ``published_status``, to review before it is published."""
+    previous = spark.read.schema(STATUS_SCHEMA).parquet(table_path(tables_dir, "published_status"))
+    return quality.status_delta(previous, updated_status(spark, tables_dir))
+
+
 INVALID_FLIGHT_DATES_SQL = """
 SELECT flight_id, aircraft_id, flight_date,
        CASE WHEN flight_date IS NULL THEN 'missing' ELSE 'malformed' END AS problem

@@ -95,3 +95,14 @@ def test_key_reports_match_python(spark, snapshot_keys, flights):
         assert got[:2] == want[:2] and _same(got[2], want[2])
     got_variants = sorted(tuple(r) for r in key_spelling_variants(aircraft, log).collect())
     assert [v[:3] for v in got_variants] == [v[:3] for v in want_variants]
+
+
+def test_status_delta(spark):
+    from hourbook.operators.quality import status_delta
+
+    schema = "aircraft_id string, model string, updated_total_flight_hours double"
+    before = spark.createDataFrame([("KITE", "Glider", 10.0), ("KITE", "Glider", 12.0), ("OWL", None, None)], schema)
+    after = spark.createDataFrame([("KITE", "Glider", 15.5), (None, "Kite", 1.0)], schema)
+    assert {tuple(r) for r in status_delta(before, after).collect()} == {
+        ("KITE", 2, 1, 12.0, 15.5, 3.5), ("OWL", 1, 0, None, None, None), (None, 0, 1, None, 1.0, None)
+    }
