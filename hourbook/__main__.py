@@ -12,7 +12,6 @@ import argparse
 import logging
 import sys
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from hourbook.plans.flight_hours_job import run_flight_hours_job
@@ -61,10 +60,11 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO)
     args = parser().parse_args(argv)
-    # Settings given to spark-submit win over the library's own.
-    submitted = SparkConf()
-    own = {k: v for k, v in SCALE_CONF.items() if not submitted.contains(k)}
-    spark = SparkSession.builder.config(map=own).appName(f"hourbook-{args.command}").getOrCreate()
+    spark = SparkSession.builder.appName(f"hourbook-{args.command}").getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SCALE_CONF.items():
+        if not given.contains(key):  # what the session was started with wins
+            spark.conf.set(key, value)
     if args.command == "flight-hours":
         report = run_flight_hours_job(
             spark,
