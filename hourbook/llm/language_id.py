@@ -16,7 +16,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourbook.llm.merges import WordStore
 from hourbook.llm.samples import fold, labelled_sample
