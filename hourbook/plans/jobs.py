@@ -36,7 +36,7 @@ from hourbook.plans.publish import PublishLayout
 from hourbook.plans.publish import publish_and_notify as _publish_and_notify
 from hourbook.schemas import AIRCRAFT_ID, AIRCRAFT_SCHEMA, DEFAULT_STATUS_TABLE, NOTIFICATION_SCHEMA, STATUS_SCHEMA
 from hourbook.session import file_size, new_run_dir, path_exists, ship_package
-from hourbook.sinks.broker import FolderPublisher, publish_and_record, read_receipts
+from hourbook.sinks.broker import FolderPublisher, publish_and_record, read_receipts, start_broker_stream
 from hourbook.sinks.outbox import read_delivered, start_outbox_delivery
 from hourbook.sinks.tables import append_outbox
 from hourbook.sinks.tables import overwrite_table as write_table
@@ -870,6 +870,19 @@ def broker_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_receipts(spark, f"{run}/receipts")
 
 
+def broker_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored events' notifications to a broker; return one receipt per accepted message.
+
+    The broker is chosen as in ``broker_publish``.
+    """
+    run = new_run_dir(spark, "broker_delivery_stream")
+    ship_package(spark)
+    messages = events.notifications(stream_table(spark, tables_dir, STORAGE_EVENTS_TABLE), watched_bucket(spark))
+    factory = _publisher_factory(spark, f"{run}/broker")
+    start_broker_stream(messages, factory, f"{run}/receipts", f"{run}/stream").awaitTermination()
+    return read_receipts(spark, f"{run}/receipts")
+
+
 def _publisher_factory(spark: SparkSession, folder: str):
     named = spark.conf.get(PUBLISHER_FACTORY_KEY, None)
     if not named:

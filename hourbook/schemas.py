@@ -41,6 +41,15 @@ FLIGHT_SCHEMA = T.StructType(
     ]
 )
 
+# Flight rows as they were delivered; a later delivery of a flight id corrects the earlier ones.
+DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_offset", T.LongType(), True),
+        T.StructField("loaded_at", T.TimestampType(), True),
+        *FLIGHT_SCHEMA.fields,
+    ]
+)
+
 RECENT_HOURS_SCHEMA = T.StructType(
     [
         T.StructField(AIRCRAFT_ID, T.StringType(), True),

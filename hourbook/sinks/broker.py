@@ -7,70 +7,68 @@ Two routes:
   connector on the class path.
 * ``publish_messages``: any client that returns a future per message (cloud
   pub/sub clients do).  Each task opens one publisher, sends its whole Arrow
-  batch without waiting, then waits up to ``timeout`` seconds for each
-  acknowledgement.  A missing acknowledgement fails the task, Spark retries
-  it, and nothing is reported sent that was not acknowledged.  Delivery is
-  therefore at least once; consumers de-duplicate on the event id carried
-  as an attribute.
+  batch without waiting, then waits up to ``timeout`` seconds for the
+  acknowledgements.  Messages without one are published again; after
+  ``ATTEMPTS`` rounds the task fails and Spark retries it.  Nothing is
+  reported sent that was not acknowledged.  Delivery is therefore at least
+  once; consumers de-duplicate on the event id carried as an attribute.
 
 ``pubsub_publisher_factory`` builds Cloud Pub/Sub publishers on the
 executors (the client library must be installed there).
-``FolderPublisher`` is a publisher whose broker is a shared folder: each
-message becomes one file, acknowledged once it is closed.  It lets a
-deployment without a broker client (or a test) run the same code path.
+``FolderPublisher`` is a publisher whose broker is a shared folder on any file
+system that Arrow can open: each batch of messages becomes one file, and its
+messages are acknowledged once that is closed.  It lets a deployment without a
+broker client (or a test) run the same code path.
 """
 
 from __future__ import annotations
 
-import os
+import time
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from typing import Protocol
-from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hourbook.session import path_exists
+
 ACK_TIMEOUT_SECONDS = 60.0
-RECEIPT_SCHEMA = "id string, table_name string, message_id string"
+# How often a message is published before its task fails for want of an acknowledgement.
+ATTEMPTS = 3
+RECEIPT_SCHEMA = "id string, table_name string, payload binary, message_id string"
 
 
 class Publisher(Protocol):
     def publish(self, data: bytes, **attributes: str) -> Future: ...
 
 
-def local_folder(folder: str) -> str:
-    """A ``file:`` URI or plain path as a local path; other schemes are refused."""
-    parsed = urlparse(folder)
-    if parsed.scheme in ("", "file"):
-        return parsed.path if parsed.scheme else folder
-    raise ValueError(f"a folder publisher needs a locally mounted folder, not {folder}")
-
-
 class FolderPublisher:
-    """Writes each message to ``<folder>/<message id>.msg``; the id is the acknowledgement."""
-
-    def __init__(self, folder: str, workers: int = 16):
-        self.folder = local_folder(folder)
-        self._pool = ThreadPoolExecutor(max_workers=workers)
-        os.makedirs(self.folder, exist_ok=True)
-
-    def _write(self, data: bytes) -> str:
-        message_id = uuid.uuid4().hex
-        path = os.path.join(self.folder, f"{message_id}.msg")
-        with open(path, "wb") as handle:
-            handle.write(data)
-            handle.flush()
-            os.fsync(handle.fileno())
-        return message_id
+    """Writes the messages published since the last ``flush`` to one Parquet file: ``message_id`` and ``data``."""
+
+    def __init__(self, folder: str):
+        self._files, self._folder = FileSystem.from_uri(folder)
+        self._files.create_dir(self._folder, recursive=True)
+        self._pending: list[tuple[str, bytes, Future]] = []
 
     def publish(self, data: bytes, **attributes: str) -> Future:
-        return self._pool.submit(self._write, data)
+        answer: Future = Future()
+        self._pending.append((uuid.uuid4().hex, data, answer))
+        return answer
 
-    def close(self) -> None:
-        self._pool.shutdown(wait=True)
+    def flush(self) -> None:
+        if not self._pending:
+            return
+        pending, self._pending = self._pending, []
+        messages = pa.table({"message_id": [x[0] for x in pending], "data": pa.array([x[1] for x in pending], pa.binary())})
+        pq.write_table(messages, f"{self._folder}/{uuid.uuid4().hex}.parquet", filesystem=self._files)
+        for message_id, _, answer in pending:
+            answer.set_result(message_id)
 
 
 class _TopicPublisher:
@@ -96,6 +94,30 @@ def pubsub_publisher_factory(project: str, topic: str) -> Callable[[], Publisher
     return make
 
 
+def _acknowledged(publisher: Publisher, batch: pd.DataFrame, timeout: float) -> list[str]:
+    """The broker's answer to every message of a batch; those that get none in time are published again."""
+    rows = list(batch.itertuples(index=False))
+    answers: dict[int, str] = {}
+    for _ in range(ATTEMPTS):
+        waiting = [
+            (i, publisher.publish(bytes(row.payload), event_id=str(row.id), table=str(row.table_name)))
+            for i, row in enumerate(rows)
+            if i not in answers
+        ]
+        flush = getattr(publisher, "flush", None)
+        if flush is not None:
+            flush()
+        deadline = time.monotonic() + timeout
+        for i, answer in waiting:
+            try:
+                answers[i] = str(answer.result(timeout=max(0.0, deadline - time.monotonic())))
+            except TimeoutError:
+                continue
+        if len(answers) == len(rows):
+            return [answers[i] for i in range(len(rows))]
+    raise TimeoutError(f"{len(rows) - len(answers)} messages were not acknowledged within {timeout} seconds")
+
+
 def publish_messages(
     messages: DataFrame,
     publisher_factory: Callable[[], Publisher],
@@ -111,14 +133,7 @@ def publish_messages(
         publisher = publisher_factory()
         try:
             for batch in batches:
-                futures = [
-                    publisher.publish(bytes(payload), event_id=str(event_id), table=str(table))
-                    for event_id, table, payload in zip(batch["id"], batch["table_name"], batch["payload"])
-                ]
-                acked = [future.result(timeout=timeout) for future in futures]
-                yield pd.DataFrame(
-                    {"id": batch["id"], "table_name": batch["table_name"], "message_id": [str(a) for a in acked]}
-                )
+                yield batch.assign(message_id=_acknowledged(publisher, batch, timeout))
         finally:
             close = getattr(publisher, "close", None)
             if close is not None:
@@ -132,13 +147,18 @@ def publish_and_record(
     publisher_factory: Callable[[], Publisher],
     receipts_path: str,
     timeout: float = ACK_TIMEOUT_SECONDS,
+    batch_id: int = 0,
 ) -> None:
-    """Publish once and append the receipts to a table."""
-    publish_messages(messages, publisher_factory, timeout).write.mode("append").parquet(receipts_path)
+    """Publish once and write the receipts; a batch that is published again replaces its own receipts."""
+    receipts = publish_messages(messages, publisher_factory, timeout)
+    receipts.write.mode("overwrite").parquet(f"{receipts_path}/batch={batch_id}")
 
 
 def read_receipts(spark: SparkSession, receipts_path: str) -> DataFrame:
-    return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path)
+    """The receipts of all batches, without the batch column."""
+    if not path_exists(spark, receipts_path):
+        return spark.createDataFrame([], RECEIPT_SCHEMA)
+    return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path).select("id", "table_name", "payload", "message_id")
 
 
 def start_broker_stream(
@@ -151,8 +171,8 @@ def start_broker_stream(
 ) -> StreamingQuery:
     """Publish a message stream batch by batch; a failed batch is replayed from the checkpoint."""
 
-    def deliver(batch: DataFrame, _epoch_id: int) -> None:
-        publish_and_record(batch, publisher_factory, receipts_path, timeout)
+    def deliver(batch: DataFrame, epoch_id: int) -> None:
+        publish_and_record(batch, publisher_factory, receipts_path, timeout, epoch_id)
 
     return (
         messages.writeStream.foreachBatch(deliver)

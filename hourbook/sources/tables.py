@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from hourbook.schemas import (
     AIRCRAFT_SCHEMA,
     CSV_LINE_SCHEMA,
+    DELIVERY_SCHEMA,
     EVENT_LOG_LINE_SCHEMA,
     FLIGHT_SCHEMA,
     STORAGE_EVENT_SCHEMA,
@@ -25,6 +26,7 @@ FLIGHT_LOG_TABLE = "flight_log"
 STORAGE_EVENTS_TABLE = "storage_events"
 EVENT_LOG_TABLE = "event_log_lines"
 CSV_DROPS_TABLE = "csv_drops"
+DELIVERIES_TABLE = "flight_deliveries"
 
 TABLE_SCHEMAS = {
     SNAPSHOT_TABLE: AIRCRAFT_SCHEMA,
@@ -32,6 +34,7 @@ TABLE_SCHEMAS = {
     STORAGE_EVENTS_TABLE: STORAGE_EVENT_SCHEMA,
     EVENT_LOG_TABLE: EVENT_LOG_LINE_SCHEMA,
     CSV_DROPS_TABLE: CSV_LINE_SCHEMA,
+    DELIVERIES_TABLE: DELIVERY_SCHEMA,
 }
 
 

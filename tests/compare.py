@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("fleet_snapshot", "flight_log", "storage_events", "event_log_lines", "csv_drops", "published_status")
+TABLES = ("fleet_snapshot", "flight_log", "storage_events", "event_log_lines", "csv_drops", "published_status", "flight_deliveries")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

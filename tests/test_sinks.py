@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 from concurrent.futures import Future
 
@@ -30,12 +29,8 @@ def test_every_message_is_delivered_and_acknowledged(spark, sf01, scratch_dir):
     got = read_receipts(spark, receipts)
     assert got.count() == messages.count()
     assert got.select("message_id").distinct().count() == got.count()
-    delivered = []
-    for path in glob.glob(os.path.join(broker, "*.msg")):
-        with open(path, "rb") as handle:
-            delivered.append((os.path.basename(path)[:-4], handle.read()))
-    assert len(delivered) == got.count()
-    by_id = dict(delivered)
+    by_id = {r["message_id"]: bytes(r["data"]) for r in spark.read.parquet(broker).collect()}
+    assert len(by_id) == got.count()
     payload_of = {r["id"]: bytes(r["payload"]) for r in messages.collect()}
     for receipt in got.collect():
         assert by_id[receipt["message_id"]] == payload_of[receipt["id"]]
@@ -67,13 +62,37 @@ def test_outbox_delivery_holds_each_message_once(spark, sf01, scratch_dir):
     assert_same_rows(got, want)
 
 
-def test_folder_publisher_takes_file_uris(scratch_dir):
-    from hourbook.sinks.broker import local_folder
+def test_replayed_batch_leaves_one_receipt_per_message(spark, sf01, scratch_dir):
+    ship_package(spark)
+    messages = _messages(spark, sf01)
+    for batch in (0, 1, 1):
+        publish_and_record(messages, lambda: FolderPublisher(f"file://{scratch_dir}/broker"), f"{scratch_dir}/receipts", batch_id=batch)
+    got = read_receipts(spark, f"{scratch_dir}/receipts")
+    assert got.count() == 2 * messages.count() == got.select("message_id").distinct().count()
+
+
+def test_messages_without_an_answer_are_published_again():
+    import pandas as pd
 
-    assert local_folder(f"file:{scratch_dir}/b") == f"{scratch_dir}/b"
-    assert local_folder(f"{scratch_dir}/b") == f"{scratch_dir}/b"
-    with pytest.raises(ValueError):
-        local_folder("gs://bucket/folder")
+    from hourbook.sinks.broker import _acknowledged
+
+    class LossyPublisher:
+        """A broker that loses the first message it gets."""
+
+        def __init__(self):
+            self.seen = []
+
+        def publish(self, data: bytes, **attributes: str) -> Future:
+            self.seen.append(data)
+            answer = Future()
+            if len(self.seen) > 1:
+                answer.set_result(f"m{len(self.seen)}")
+            return answer
+
+    publisher = LossyPublisher()
+    batch = pd.DataFrame({"id": ["1", "2"], "table_name": ["t", "t"], "payload": [b"a", b"b"]})
+    assert _acknowledged(publisher, batch, 0.1) == ["m3", "m2"]
+    assert publisher.seen == [b"a", b"b", b"a"]
 
 
 def test_pubsub_factory_adapts_the_client(monkeypatch):
