@@ -121,15 +121,18 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` rows with the largest inner product for every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has a unique ``vec_id`` and ``vector``, an array of integers
-    stored as doubles, all of one length.  A query is not its own candidate,
-    and equal scores go to the smaller id.  Queries are taken in blocks of
-    bounded size that every task receives; the vectors are never shuffled.
+    stored as doubles; components that a shorter vector lacks count as zero.
+    A query is not its own candidate, and equal scores go to the smaller id.
+    Queries are taken in blocks of bounded size that every task receives; the
+    vectors are never shuffled.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    vectors = vectors.select("vec_id", "vector")
+    width, count = vectors.agg(F.max(F.size("vector")), F.count_if(is_query)).first()
+    padding = F.array_repeat(F.lit(0.0), F.lit(width or 0) - F.size("vector"))
+    vectors = vectors.select("vec_id", F.concat("vector", padding).alias("vector"))
     queries = vectors.where(is_query)
-    blocks = -(-queries.count() // QUERY_BLOCK)
+    blocks = -(-count // QUERY_BLOCK)
     found = None
     for block in range(blocks):
         own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()

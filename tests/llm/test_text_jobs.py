@@ -193,6 +193,11 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert topk_search.search(rows.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_short_vectors_end_in_zeros(spark):
+    rows = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0]), (2, []), (3, [-1.0, 5.0])], "vec_id bigint, vector array<double>")
+    assert [tuple(r) for r in topk_search.search(rows, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 3, 9), (0, 2, 1, 3), (0, 3, 2, 0)]
+
+
 def test_held_out_accuracy(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
