@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.llm.components import written
 from hourbook.sources.tables import table_path
 
 # A line is boilerplate when more than this share of a host's pages carries it, and at least so many of them.
 MOST_SHARE = 0.3
 LEAST_PAGES = 3
+# Boilerplate lines (8 bytes each) are broadcast up to this number; beyond it a host's pages are joined in so many parts.
+BROADCAST_LINES = 4_000_000
+PARTS = 64
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _BREAK = r"\s*(?:<[^>]*>\s*|[\r\n]\s*)+"
 
@@ -49,10 +53,15 @@ def drop_boilerplate(pages: DataFrame, most_share: float = MOST_SHARE, least_pag
         .groupBy("host")
         .agg(F.collect_list("line").alias("common"))
     )
+    common = written(pages.sparkSession, common, "boilerplate")
+    if (common.agg(F.sum(F.size("common") + 1)).first()[0] or 0) <= BROADCAST_LINES:
+        joined = lined.join(F.broadcast(common), "host", "left")
+    else:
+        parts = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        joined = lined.withColumn("part", F.pmod(F.xxhash64("page_id", "lines"), F.lit(PARTS)).cast("int")).join(parts, ["host", "part"], "left")
     kept = F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x)))
     return (
-        lined.join(common, "host", "left")
-        .withColumn("kept", F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept))
+        joined.withColumn("kept", F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept))
         .select(
             "page_id",
             "host",

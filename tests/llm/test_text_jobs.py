@@ -170,7 +170,9 @@ def test_licenses(spark, odd_docs):
     assert licenses.find_licenses(odd_docs).where("license_id is null and size(notices) = 0").count() == len(TEXTS)
 
 
-def test_boilerplate_lines(spark):
+@pytest.mark.parametrize("broadcast_lines", [0, 1000])
+def test_boilerplate_lines(spark, monkeypatch, broadcast_lines):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast_lines)
     # Made-up pages: one line is on every page of the first host, and nothing repeats on the second.
     pages = [(i, "http://A.example/x", f"<p>Menu</p><p>own {i}</p><!-- note -->") for i in range(5)]
     pages += [(10, "https://b.example", "<b>Menu</b>"), (11, None, None), (12, "https://b.example?q", "<script>x</script>")]
