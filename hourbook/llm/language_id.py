@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.llm.merges import WordStore
-from hourbook.llm.samples import fold, labelled_sample
+from hourbook.llm.samples import collected, fold, spread_sample
 from hourbook.llm.shingles import mix
 from hourbook.session import ship_package
 from hourbook.sources.tables import table_path
@@ -159,7 +159,7 @@ class LanguageModels:
 
 def learn_models(docs: DataFrame) -> LanguageModels:
     """Models from a bounded sample of the labelled texts outside the held-out fold; its fold 1 calibrates the rejection."""
-    sample = labelled_sample(docs, "lang", SAMPLE_TEXTS, SAMPLE_CHARACTERS)
+    sample = collected(spread_sample(docs.where("text is not null"), "lang", SAMPLE_TEXTS), "lang", SAMPLE_CHARACTERS)
     models = LanguageModels([(lang, text) for lang, part, text in sample if part != 1] or [(lang, text) for lang, _, text in sample])
     if models.languages:
         models.calibrate([text for _, part, text in sample if part == 1])

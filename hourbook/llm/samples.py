@@ -13,21 +13,20 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % FOLDS
 
 
-def labelled_sample(texts: DataFrame, label: str, per_label: int, characters: int) -> list[tuple[object, int, str]]:
-    """About ``per_label`` texts of each label outside the held-out fold, as (label, fold, text).
+def spread_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label outside the held-out fold, chosen by a hash of ``doc_id``.
 
-    ``texts`` has ``doc_id``, ``text`` and ``label``.  Rows are chosen by a
-    hash of their id, so the sample is spread over the whole table, and each
-    gives its first ``characters`` characters.  The result is bounded and is
-    meant for the driver; nulls are left out.
+    At most the 1000 most frequent labels are sampled; rows without a label are left out.
     """
-    known = texts.where(F.col(label).isNotNull() & F.col("text").isNotNull() & (fold() != 0))
-    counts = known.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect()
-    if not counts:
-        return []
+    known = rows.where(F.col(label).isNotNull() & (fold() != 0))
     shares = F.lit(0.0)
-    for value, count in counts:
+    for value, count in known.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect():
         shares = F.when(F.col(label) == value, min(1.0, per_label / count)).otherwise(shares)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    rows = known.where(place < shares).select(label, fold().alias("fold"), F.substring("text", 1, characters).alias("text"))
-    return [tuple(row) for row in rows.collect()]
+    return known.where(place < shares)
+
+
+def collected(sample: DataFrame, label: str, characters: int) -> list[tuple[object, int, str]]:
+    """A bounded sample on the driver, as (label, fold, first ``characters`` of the text); null texts are left out."""
+    texts = sample.where("text is not null").select(label, fold().alias("fold"), F.substring("text", 1, characters).alias("text"))
+    return [tuple(row) for row in texts.collect()]

@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourbook.llm.merges import WordStore
-from hourbook.llm.samples import fold, labelled_sample
+from hourbook.llm.samples import collected, fold, spread_sample
 from hourbook.session import ship_package
 from hourbook.sources.tables import table_path
 
@@ -114,8 +115,9 @@ class ToxicityModel:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from a bounded sample of labelled documents outside the held-out fold; its fold 1 calibrates."""
-    texts = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    sample = labelled_sample(texts, "toxic", SAMPLE_TEXTS, SAMPLE_CHARACTERS)
+    # The labels are sampled first: so few rows can be broadcast, and no text is shuffled.
+    chosen = spread_sample(labels.select("doc_id", "toxic"), "toxic", SAMPLE_TEXTS)
+    sample = collected(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxic", SAMPLE_CHARACTERS)
     return ToxicityModel([(t, x) for t, part, x in sample if part != 1], [(t, x) for t, part, x in sample if part == 1])
 
 
