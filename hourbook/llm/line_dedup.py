@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from hourbook.llm.components import written
 from hourbook.sources.tables import table_path
 
-# A line is boilerplate when more than this share of a host's pages carries it, and at least so many of them.
-MOST_SHARE = 0.3
+# A line is boilerplate when more than this share of a host's pages carries it, and at least so many of them.  The share is
+# small, as a site's footers and repeated sentences come in many variants.
+MOST_SHARE = 0.005
 LEAST_PAGES = 3
+# Tags inside a sentence leave lone words and short pieces of it as lines, which recur by chance; they need this share.
+MOST_PIECE_SHARE = 0.3
+_SPACED = r"[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
+PIECE = rf"^{_SPACED}$|^{_SPACED}(?:\s+{_SPACED}){{1,2}}(?<![.!?])$"
 # Boilerplate lines (8 bytes each) are broadcast up to this number; beyond it a host's pages are joined in so many parts.
 BROADCAST_LINES = 4_000_000
 PARTS = 64
@@ -29,27 +34,34 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def line_key(line: Column) -> Column:
+    """A hash of the line whose last bit says whether it can be a piece of a sentence."""
+    return F.xxhash64(line).bitwiseAND(F.lit(-2)).bitwiseOR(line.rlike(PIECE).cast("bigint"))
+
+
 def drop_boilerplate(pages: DataFrame, most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Every page's remaining text: ``page_id``, ``host``, ``text``, ``n_lines``, ``n_dropped``.
 
     A line goes when the pages of its host that carry it are more than
-    ``most_share`` of them and at least ``least_pages``.  Pages without a host
-    form one group.  A page without lines keeps an empty text.  A line counts
+    ``most_share`` of them and at least ``least_pages``; a lone word or a
+    piece of up to three words goes when it is on over ``MOST_PIECE_SHARE`` of
+    them.  Pages without a host form one group.  A page without lines keeps an empty text.  A line counts
     once per page; all pages of a host count, whatever its size.
     """
     lined = pages.select("page_id", host_of(F.col("url")).alias("host"), page_lines(F.col("html")).alias("lines"))
     totals = lined.groupBy("host").agg(F.count("*").alias("pages"))
     # Counted in each map task first, so a host or line on very many pages moves as one row per task.
     carried = (
-        lined.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
+        lined.select("host", F.explode(F.array_distinct(F.transform("lines", line_key))).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("carrying"))
         .where(F.col("carrying") >= least_pages)
     )
+    share = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, max(most_share, MOST_PIECE_SHARE)).otherwise(most_share)
     # A host has at most (lines per page / most_share) such lines, however many pages it has.
     common = (
         carried.join(totals, "host")
-        .where(F.col("carrying") > most_share * F.col("pages"))
+        .where(F.col("carrying") > share * F.col("pages"))
         .groupBy("host")
         .agg(F.collect_list("line").alias("common"))
     )
@@ -59,7 +71,7 @@ def drop_boilerplate(pages: DataFrame, most_share: float = MOST_SHARE, least_pag
     else:
         parts = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
         joined = lined.withColumn("part", F.pmod(F.xxhash64("page_id", "lines"), F.lit(PARTS)).cast("int")).join(parts, ["host", "part"], "left")
-    kept = F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x)))
+    kept = F.filter("lines", lambda x: ~F.array_contains("common", line_key(x)))
     return (
         joined.withColumn("kept", F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept))
         .select(

@@ -180,6 +180,15 @@ def test_boilerplate_lines(spark, monkeypatch, broadcast_lines):
     assert found == {i: ("a.example", f"own {i}", 1) for i in range(5)} | {10: ("b.example", "Menu", 0), 11: ("", "", 0), 12: ("b.example", "", 0)}
 
 
+def test_footers_in_variants_go_and_words_stay(spark):
+    # Made-up pages: each of ten footers is on a tenth of them, and tags cut common words out of sentences.
+    pages = [(i, "http://a.example", f"<p>Page {i} tells <b>the</b> story {i} <i>of the</i> sea.</p><p>&copy; A, variant {i % 10}, all rights reserved.</p>") for i in range(100)]
+    pages = [(i, url, html if i % 5 == 0 else html.replace("<b>the</b>", "a").replace("<i>of the</i>", "at")) for i, url, html in pages]
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.n_dropped for r in found} == {1} and not any("variant" in r.text for r in found)
+    assert all(r.text.split("\n")[1::2] == ["the", "of the"] for r in found if r.page_id % 5 == 0)
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "QUERY_BLOCK", 20)
     rng = np.random.default_rng(3)
