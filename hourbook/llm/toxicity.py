@@ -4,8 +4,9 @@ One dictionary is made of toxic text, the other of ordinary text.  A window
 is one word of the text.  It is compressed with both, before a line that both
 dictionaries end in: zstandard would otherwise store so short a text as it
 is, and never matches the last bytes of its input.  A window is toxic when the toxic dictionary saves enough bytes over the
-ordinary one; the text's score is the share of toxic texts among the labelled
-ones with as many toxic windows.
+ordinary one.  A text counts by the toxic windows of its densest stretch, held
+against how often an ordinary text of its length has so dense a stretch by
+chance.
 """
 
 from __future__ import annotations
@@ -26,14 +27,17 @@ from hourbook.llm.samples import collected, fold, spread_sample
 from hourbook.session import ship_package
 from hourbook.sources.tables import table_path
 
-# The learning sample: so many toxic and so many ordinary texts, and so many characters of each.
+# The sample: so many toxic and so many ordinary texts.  Words are learned from so many characters of each.
 SAMPLE_TEXTS = 3000
 SAMPLE_CHARACTERS = 20_000
 DICTIONARY_BYTES = 16_384
 # A word is toxic text if at least this share of toxic texts has it, this many times the ordinary share.
 LEAST_SHARE, LEAST_LIFT = 0.02, 8.0
-# Toxic windows that are told apart; more count as this many.
-MOST_WINDOWS = 4
+# Words in a stretch, and toxic windows in it that are told apart; more count as this many.
+STRETCH = 100
+MOST_WINDOWS = 8
+# The savings from which a window can be toxic.
+SAVINGS = range(1, 12)
 MATCHING = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 4, "window_log": 17, "hash_log": 14, "chain_log": 14}
 _FRAME = b"\n== 0123456789 qwertyuiopasdfghjklzxcvbnm 9876543210 ==\n"
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -52,10 +56,21 @@ def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=known, compression_params=how)
 
 
+def _densest(toxic: np.ndarray) -> int:
+    """The most toxic windows in any stretch of a text, up to ``MOST_WINDOWS``."""
+    places = np.flatnonzero(toxic)
+    if not len(places):
+        return 0
+    return min(int((np.searchsorted(places, places + STRETCH) - np.arange(len(places))).max()), MOST_WINDOWS)
+
+
 class ToxicityModel:
-    """Learned from (toxic 0 or 1, text) pairs of one part and calibrated on those of another."""
+    """Learned from (toxic 0 or 1, text) pairs of one part and calibrated on those of another.
+
+    Without the latter (``None``), ``calibrate`` has to be called before ``score``.
+    """
 
-    def __init__(self, learning: list[tuple[int, str]], calibration: list[tuple[int, str]]) -> None:
+    def __init__(self, learning: list[tuple[int, str]], calibration: list[tuple[int, str]] | None) -> None:
         found = {0: Counter(), 1: Counter()}
         texts = {0: 0, 1: 0}
         for toxic, text in {(int(toxic == 1), text) for toxic, text in learning}:
@@ -69,8 +84,11 @@ class ToxicityModel:
         self.toxic = sorted(weights, key=lambda x: (-weights[x], x))
         common = sorted((x for x in found[0] if x not in weights), key=lambda x: (-found[0][x], x))
         self.ordinary = common[: DICTIONARY_BYTES // 4]
-        self.least, self.chances = 1, np.full(MOST_WINDOWS + 1, 0.0)
-        self._calibrate(calibration or learning)
+        self.least, self.share = SAVINGS[0], 0.0
+        self.found, self.rates = np.zeros(MOST_WINDOWS + 1), np.ones(MOST_WINDOWS + 1)
+        if calibration is not None:
+            used = calibration or learning
+            self.calibrate([toxic for toxic, _ in used], self.measure([text for _, text in used]))
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("words", "pair")}
@@ -91,34 +109,67 @@ class ToxicityModel:
         flat, _ = self.words.look_up([w for x in split for w in x])
         return np.split(flat, np.cumsum([len(x) for x in split])[:-1]) if texts else []
 
-    def _calibrate(self, labelled: list[tuple[int, str]]) -> None:
-        """Choose the saving from which a window is toxic, then learn the share of toxic texts by their toxic windows."""
-        if not labelled:
+    def measure(self, texts: list[str]) -> np.ndarray:
+        """For every text its number of words, then the toxic windows of its densest stretch at each of ``SAVINGS``."""
+        rows = [[len(x), *(_densest(x >= least) for least in SAVINGS)] for x in self.savings(texts)]
+        return np.array(rows, dtype=np.int64).reshape(len(texts), 1 + len(SAVINGS))
+
+    def calibrate(self, toxic: list[int], measured: np.ndarray) -> None:
+        """Choose the saving from which a window is toxic, and learn how dense toxic and ordinary texts are."""
+        if not len(toxic):
             return
-        labels = np.array([int(toxic == 1) for toxic, _ in labelled])
-        savings = self.savings([text for _, text in labelled])
-        right = {}
-        for least in range(1, 12):
-            has = np.array([(x >= least).any() for x in savings])
-            right[least] = has[labels == 1].mean() - 3 * has[labels == 0].mean() if 0 < labels.sum() < len(labels) else 0
-        best = max(right.values())
-        ties = [k for k, v in right.items() if v == best]
-        self.least = ties[len(ties) // 2]
-        windows = np.array([min(int((x >= self.least).sum()), MOST_WINDOWS) for x in savings])
-        toxic, of = np.bincount(windows, labels, MOST_WINDOWS + 1), np.bincount(windows, minlength=MOST_WINDOWS + 1)
-        share = labels.mean()
-        self.chances = np.maximum.accumulate((toxic + share) / (of + 1))
+        labels, words = np.array([x == 1 for x in toxic]), measured[:, 0]
+        self.share = labels.mean()
+        fits = []
+        for least, windows in zip(SAVINGS, measured[:, 1:].T, strict=True):
+            self.found = np.bincount(windows[labels], minlength=MOST_WINDOWS + 1) / max(labels.sum(), 1)
+            dense = np.array([(windows[~labels] >= k).sum() for k in range(MOST_WINDOWS + 1)])
+            self.rates = (dense + 0.5) / (np.maximum(words[~labels], STRETCH).sum() + 1)
+            flagged = self._chances(windows, words) >= 0.5
+            right = flagged[labels].mean() - 3 * flagged[~labels].mean() if 0 < self.share < 1 else 0
+            fits.append((right, least, self.found, self.rates))
+        best = max(x[0] for x in fits)
+        ties = [x for x in fits if x[0] == best]
+        _, self.least, self.found, self.rates = ties[len(ties) // 2]
+
+    def _chances(self, windows: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The chance that texts with so many toxic windows in their densest stretch, and so many words, are toxic."""
+        # An ordinary text has the more stretches that are dense by chance, the longer it is; a short one is a stretch.
+        ordinary = (1 - self.share) * -np.expm1(-self.rates * np.maximum(words, STRETCH)[:, None])
+        ordinary[:, 0] = 1 - self.share
+        toxic = self.share * self.found
+        chances = np.maximum.accumulate(toxic / np.maximum(toxic + ordinary, 1e-12), axis=1)
+        return chances[np.arange(len(words)), windows]
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return self.chances[[min(int((x >= self.least).sum()), MOST_WINDOWS) for x in self.savings(texts)]]
+        savings = self.savings(texts)
+        windows = np.array([_densest(x >= self.least) for x in savings], dtype=np.int64)
+        return self._chances(windows, np.array([len(x) for x in savings], dtype=np.int64))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from a bounded sample of labelled documents outside the held-out fold; its fold 1 calibrates."""
+    """A model from a bounded sample of labelled documents outside the held-out fold; its fold 1 calibrates, with whole texts."""
     # The labels are sampled first: so few rows can be broadcast, and no text is shuffled.
     chosen = spread_sample(labels.select("doc_id", "toxic"), "toxic", SAMPLE_TEXTS)
-    sample = collected(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxic", SAMPLE_CHARACTERS)
-    return ToxicityModel([(t, x) for t, part, x in sample if part != 1], [(t, x) for t, part, x in sample if part == 1])
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    learning = [(toxic, text) for toxic, _, text in collected(sample.where(fold() != 1), "toxic", SAMPLE_CHARACTERS)]
+    model = ToxicityModel(learning, None)
+    # Whole texts can be long, so they are measured where they are read.
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measured = shared.value.measure(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.array(measured.tolist(), pa.list_(pa.int64()))], names=["toxic", "measured"])
+
+    whole = sample.where((fold() == 1) & F.col("text").isNotNull()).select("toxic", "text")
+    rows = whole.mapInArrow(run, "toxic int, measured array<bigint>").collect()
+    if rows:
+        model.calibrate([x.toxic for x in rows], np.array([x.measured for x in rows]))
+    else:
+        model.calibrate([toxic for toxic, _ in learning], model.measure([text for _, text in learning]))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -228,6 +228,22 @@ def test_models_take_odd_rows(odd_docs):
     assert toxicity.score_toxicity(odd_docs, model).where("score between 0 and 1 and predicted = 0").count() == len(TEXTS)
 
 
+def test_toxicity_is_held_against_the_length():
+    # Made-up words: "vile..." ones stand for toxic text, and one of them is in every tenth ordinary text by chance.
+    rng = random.Random(7)
+    vile, plain = [f"vile{x}" for x in ("gok", "rup", "zat", "mib")], [f"{a}{b}" for a in ("lo", "ha", "ne", "su") for b in ("den", "rim", "tas", "wol")]
+
+    def text(words: int, *places: int) -> str:
+        return " ".join(rng.choice(vile if i in places else plain) for i in range(words))
+
+    def labelled() -> list[tuple[int, str]]:
+        return [(1, text(100, 10, 30, 50, 70)) for _ in range(40)] + [(0, text(500, *[9] * (i % 10 == 0))) for i in range(200)]
+
+    model = toxicity.ToxicityModel(labelled(), labelled())
+    scattered, passage = text(30_000, 50, 9000, 17_000, 25_000), text(30_000, 20_000, 20_020, 20_040, 20_060)
+    assert (model.score([scattered, passage, text(100, 10, 30, 50, 70), text(30_000)]) >= 0.5).tolist() == [False, True, True, False]
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     for result in (
