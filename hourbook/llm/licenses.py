@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.llm.license_texts import LICENSE_TEXTS, NOTICE_NAMES, NOTICE_OPENINGS, SAME_WORDS
+from hourbook.llm.license_texts import LICENSE_DIGESTS, LICENSE_TEXTS, NOTICE_LINES, NOTICE_NAMES, NOTICE_OPENINGS, SAME_WORDS
 from hourbook.sources.tables import table_path
 
-COPYRIGHT_LINE = r"(?im)^[^\w\n]*(?:copyright\b|\(c\)|©)[^\n]*\b[0-9]{4}\b[^\n]*$|^[^\w\n]*all rights reserved[^\w\n]*$"
+# Without a year, only a copyright sign tells the line from one of running text or a list's item (c).
+COPYRIGHT_LINE = (
+    r"(?im)^[^\w\n]*(?:copyright\b|\(c\)|©)[^\n]*\b[0-9]{4}\b[^\n]*$"
+    r"|^[^\w\n]*(?:copyright\s*(?:\(c\)|©)|©)[^\n]*$|^[^\w\n]*all rights reserved[^\w\n]*$"
+)
 NOTICE_WORD = r"(?i)licen[cs]|released under|distributed under"
 
 
@@ -45,6 +49,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     notices = [(k, f"{opening} {name}") for k, names in NOTICE_NAMES.items() for name in names for opening in NOTICE_OPENINGS]
     notices += [(k, f"SPDX-License-Identifier: {k}") for k in NOTICE_NAMES]
+    notices += NOTICE_LINES
     # A fixed number of digests, so they fit in a constant map and a line is looked up where it is read.
     entries = [F.lit(x) for row in _known(spark, notices, "notice").select("digest", "notice").collect() for x in row]
     by_digest = F.create_map(*entries)
@@ -55,7 +60,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         F.sha2(canonical(text), 256).alias("digest"),
         F.transform(lines, lambda x: F.element_at(by_digest, F.sha2(canonical(x), 256))).alias("notices"),
     )
-    known = F.broadcast(_known(spark, LICENSE_TEXTS, "license_id"))
+    long_texts = spark.createDataFrame(LICENSE_DIGESTS, "license_id string, digest string")
+    known = F.broadcast(_known(spark, LICENSE_TEXTS, "license_id").union(long_texts))
     return scanned.join(known, "digest", "left").select(
         "doc_id", "digest", "license_id", F.array_sort(F.array_distinct(F.array_compact("notices"))).alias("notices")
     )

@@ -170,6 +170,22 @@ def test_licenses(spark, odd_docs):
     assert licenses.find_licenses(odd_docs).where("license_id is null and size(notices) = 0").count() == len(TEXTS)
 
 
+def test_long_licenses_titles_and_headers(spark):
+    folder = "/usr/share/common-licenses"
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
+    texts = {}
+    for file, name in files.items():
+        if os.path.exists(f"{folder}/{file}"):
+            with open(f"{folder}/{file}", encoding="utf-8") as opened:
+                texts[opened.read()] = name
+    texts["The MIT License\n\nCopyright (c) The Example Authors\n\n" + LICENSE_TEXTS[0][1]] = "MIT"
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file.'
+    docs = spark.createDataFrame([*enumerate(texts), (99, header)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in licenses.find_licenses(docs).collect()}
+    assert [found[i].license_id for i in range(len(texts))] == list(texts.values())
+    assert found[99].license_id is None and found[99].notices == ["Apache-2.0"]
+
+
 @pytest.mark.parametrize("broadcast_lines", [0, 1000])
 def test_boilerplate_lines(spark, monkeypatch, broadcast_lines):
     monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast_lines)
