@@ -161,7 +161,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             measured = shared.value.measure(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.array(measured.tolist(), pa.list_(pa.int64()))], names=["toxic", "measured"])
+            columns = [batch.column("toxic").cast(pa.int32()), pa.array(measured.tolist(), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["toxic", "measured"])
 
     whole = sample.where((fold() == 1) & F.col("text").isNotNull()).select("toxic", "text")
     rows = whole.mapInArrow(run, "toxic int, measured array<bigint>").collect()
