@@ -133,37 +133,64 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class _Places(dict):
-    """Numbers words in the order in which they are first asked for."""
+    """Numbers words in the order in which they are first asked for; long words get negative numbers and aren't kept."""
 
     def __missing__(self, word: str) -> int:
+        if len(word) > LONG_WORD:
+            self.long.append(word)
+            return -len(self.long)
         self[word] = place = len(self)
         self.new.append(word)
         return place
 
 
 class WordStore:
-    """Token ids of the words met so far; emptied when it grows past ``most`` words."""
+    """Token ids of the words met so far, in at most about ``most_bytes`` of memory.
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000) -> None:
-        self.encode, self.most = encode, most
+    The store is emptied when it grows past that.  Long words, such as whole
+    passages of a script without spaces, are encoded anew each time.  A Python
+    worker serves one stage after another, so only the store in use keeps its
+    words.
+    """
+
+    # Memory that a word takes besides its characters and ids.
+    WORD_BYTES = 200
+    _in_use: WordStore | None = None
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_bytes: int = 64 << 20) -> None:
+        self.encode, self.most_bytes = encode, most_bytes
         self._clear()
 
     def _clear(self) -> None:
-        self.places = _Places()
-        self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.places, self.bytes = _Places(), 0
+        self.ids, self.lengths, self.ends = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _add(self, words: list[str]) -> None:
+        ids, lengths = self.encode(words)
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ends = np.cumsum(self.lengths)
+        self.bytes += self.WORD_BYTES * len(words) + 2 * sum(map(len, words)) + 4 * len(ids)
 
     def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one flat array, and how many each word has."""
-        if len(self.places) > self.most:
+        if WordStore._in_use is not self:
+            if WordStore._in_use is not None:
+                WordStore._in_use._clear()
+            WordStore._in_use = self
+        if self.bytes > self.most_bytes:
             self._clear()
-        self.places.new = []
+        self.places.new, self.places.long = [], []
         places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         if self.places.new:
-            ids, lengths = self.encode(self.places.new)
-            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ends = np.cumsum(self.lengths)
+            self._add(self.places.new)
         if not len(words):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        lengths = self.lengths[places]
-        return self.ids[spread(self.ends[places] - lengths, lengths)], lengths
+        ids, lengths, ends = self.ids, self.lengths, self.ends
+        if self.places.long:
+            more, more_lengths = self.encode(self.places.long)
+            ids, lengths = np.concatenate([ids, more.astype(np.int32)]), np.concatenate([lengths, more_lengths])
+            places, ends = np.where(places < 0, len(self.lengths) - 1 - places, places), np.cumsum(lengths)
+            self.places.long = []
+        lengths = lengths[places]
+        return ids[spread(ends[places] - lengths, lengths)], lengths
