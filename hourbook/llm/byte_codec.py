@@ -32,10 +32,12 @@ from hourbook.sources.tables import table_path
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 # White space as Unicode defines it; Python's own class has four more characters.
 _SPACES = "\t-\r \x85\xa0  -     　"
-# No token runs from other characters into white space, so texts can be cut there.
-_UNITS = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+# Letters that every version of Unicode has, and signs: texts can be cut between them, and before white space.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_UNITS = re.compile(f"[{_SPACES}]?[{_LATIN}]+(?=[{_SPACES}.,;:!?]|$)|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+_FIRST_OTHER = "ɐ"
 # Texts encoded together.
-GROUP = 1024
+GROUP = 512
 # Pieces up to these lengths are encoded together, all at once; a longer one is encoded by itself.
 TOGETHER = (24, 96, 768)
 # Pairs of tokens that are remembered.
@@ -50,37 +52,70 @@ def _unknown_to(kind: str) -> set[str]:
     return set(chars) - set(known)
 
 
-class ByteModel:
-    """The ranks of a byte-level vocabulary; a token's rank is its id."""
+class Vocabulary:
+    """The bytes of every token of a rank file; a token's rank is its id."""
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as file:
             self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.tokens = {i: x for x, i in self.ids.items()}
         self.longest, self.size = max(map(len, self.ids)), max(self.tokens) + 1
-        # Every beginning of a token, with the token's id if it is a whole one.
-        self.beginnings = {x[:n]: -1 for x in self.ids for n in range(1, len(x))} | self.ids
-        self.pairs: dict[tuple[int, int], bool] = {}
-
-        self.unknown = _unknown_to("L") | _unknown_to("N")
-        apart = f"--[{regex.escape(''.join(sorted(self.unknown)))}]" if self.unknown else ""
-        self.split, self.split_unknown = (
-            regex.compile(SPLIT.replace("{L}", rf"[\p{{L}}{less}]").replace("{N}", rf"[\p{{N}}{less}]"), flags=regex.V1) for less in ("", apart)
-        )
-
         self.surface_lengths = np.array([len(self.tokens.get(i, b"")) for i in range(self.size)], dtype=np.int64)
         self.surface = np.frombuffer(b"".join(self.tokens[i] for i in sorted(self.tokens)), dtype=np.uint8)
         self.surface_starts = np.cumsum(self.surface_lengths) - self.surface_lengths
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The bytes of each run of ids."""
+        lengths = self.surface_lengths[ids]
+        data = self.surface[spread(self.surface_starts[ids], lengths)].tobytes()
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)].tolist()
+        return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+
+class ByteModel(Vocabulary):
+    """Encodes texts with a vocabulary."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        self.pairs: dict[tuple[int, int], bool] = {}
+        self.split = regex.compile(SPLIT.replace("{L}", r"\p{L}").replace("{N}", r"\p{N}"))
         self._number_beginnings()
         self._pair_up()
         self.words = WordStore(self._encode_units)
 
+    @functools.cached_property
+    def unknown(self) -> set[str]:
+        return _unknown_to("L") | _unknown_to("N")
+
+    @functools.cached_property
+    def split_unknown(self) -> regex.Pattern:
+        """As ``split``, for texts with characters that aren't letters or numbers for the tiktoken library."""
+        less = f"--[{regex.escape(''.join(sorted(self.unknown)))}]"
+        return regex.compile(SPLIT.replace("{L}", rf"[\p{{L}}{less}]").replace("{N}", rf"[\p{{N}}{less}]"), flags=regex.V1)
+
+    @functools.cached_property
+    def beginnings(self) -> dict[bytes, int]:
+        """Every beginning of a token, with the token's id if it is a whole one."""
+        return {x[:n]: -1 for x in self.ids for n in range(1, len(x))} | self.ids
+
+    def _pieces(self, text: str) -> list[str]:
+        if text.isalpha() and max(text) < _FIRST_OTHER or text[0] == " " and text[1:].isalpha() and max(text) < _FIRST_OTHER:
+            return [text]
+        known = text.isascii() or max(text) < _FIRST_OTHER or self.unknown.isdisjoint(text)
+        return (self.split if known else self.split_unknown).findall(text)
+
     def _number_beginnings(self) -> None:
         """The beginnings as a tree: from a beginning and one more byte to the next beginning."""
-        places = {x: i + 1 for i, x in enumerate(self.beginnings)} | {b"": 0}
+        beginnings = {x[:n]: -1 for x in self.ids for n in range(1, len(x))} | self.ids
+        places = {x: i + 1 for i, x in enumerate(beginnings)} | {b"": 0}
         rows = np.array([(places[x[:-1]], x[-1], i) for x, i in places.items() if x], dtype=np.int64)
         self.longer = MergeTable(rows[:, 0], rows[:, 1], rows[:, 2], rows[:, 2])
-        self.whole = np.array([-1, *self.beginnings.values()], dtype=np.int64)
+        self.whole = np.array([-1, *beginnings.values()], dtype=np.int64)
+        # The first two bytes are looked up without hashing.
+        self.two = np.full(1 << 16, -1, dtype=np.int64)
+        twos = [(x[0] << 8 | x[1], i) for x, i in places.items() if len(x) == 2]
+        self.two[[x for x, _ in twos]] = [i for _, i in twos]
+        self.one = np.array([places[bytes([i])] for i in range(256)], dtype=np.int64)
 
     def _pair_up(self) -> None:
         """All pairs of tokens that merge, and for each token the pair that it really comes from."""
@@ -162,8 +197,14 @@ class ByteModel:
         for length in range(1, self.longest + 1):
             fits = at + length <= ends[at]
             at, state = at[fits], state[fits]
-            places, known = self.longer.find(state, data[at + length - 1])
-            at, state = at[known], self.longer.into[places[known]]
+            if length == 1:
+                state = self.one[data]
+            elif length == 2:
+                state = self.two[data[at] << 8 | data[at + 1]]
+                at, state = at[state >= 0], state[state >= 0]
+            else:
+                places, known = self.longer.find(state, data[at + length - 1])
+                at, state = at[known], self.longer.into[places[known]]
             if not len(at):
                 break
             whole = self.whole[state] >= 0
@@ -194,7 +235,7 @@ class ByteModel:
         return ids, counts
 
     def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = [(self.split if x.isascii() or self.unknown.isdisjoint(x) else self.split_unknown).findall(x) for x in units]
+        split = [self._pieces(x) for x in units]
         pieces = [x.encode() for own in split for x in own]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ids, order, counts = [], [], np.zeros(len(pieces), dtype=np.int64)
@@ -222,13 +263,6 @@ class ByteModel:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return ids, np.diff(ends[np.concatenate([[0], np.cumsum([len(x) for x in units])]).astype(np.int64)])
 
-    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
-        """The bytes of each run of ids."""
-        lengths = self.surface_lengths[ids]
-        data = self.surface[spread(self.surface_starts[ids], lengths)].tobytes()
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)].tolist()
-        return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-
 
 class Prefixes:
     """One piece of text with the last token of every prefix; the text can grow and change.
@@ -297,6 +331,11 @@ def load_model(path: str) -> ByteModel:
     return ByteModel(path)
 
 
+@functools.lru_cache(maxsize=2)
+def load_vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
+
+
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -336,7 +375,7 @@ def decode_bytes(tokens: DataFrame, model: str, ids: str = "ids", data: str = "d
     schema = tokens.select(*kept).schema.add(data, "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = load_model(model)
+        codec = load_vocabulary(model)
         for batch in batches:
             for first in range(0, len(batch), GROUP):
                 part = batch.slice(first, GROUP)

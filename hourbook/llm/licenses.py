@@ -54,7 +54,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     entries = [F.lit(x) for row in _known(spark, notices, "notice").select("digest", "notice").collect() for x in row]
     by_digest = F.create_map(*entries)
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(NOTICE_WORD) & (F.length(x) < 200))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(NOTICE_WORD))
     scanned = docs.select(
         "doc_id",
         F.sha2(canonical(text), 256).alias("digest"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hourbook.llm.components import written
 from hourbook.sources.tables import table_path
 
-# A line is boilerplate when more than this share of a host's pages carries it, and at least so many of them.  The share is
-# small, as a site's footers and repeated sentences come in many variants.
-MOST_SHARE = 0.005
+# A line is boilerplate when more than this share of a host's pages carries it.  The share is small, as a site's footers
+# and repeated sentences come in many variants.  On a small host every line has a large share, so it must recur as well.
+MOST_SHARE = 0.02
 LEAST_PAGES = 3
 # Tags inside a sentence leave lone words and short pieces of it as lines, which recur by chance; they need this share.
 MOST_PIECE_SHARE = 0.3
@@ -20,7 +20,8 @@ PIECE = rf"^{_SPACED}$|^{_SPACED}(?:\s+{_SPACED}){{1,2}}(?<![.!?])$"
 BROADCAST_LINES = 4_000_000
 PARTS = 64
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
-_BREAK = r"\s*(?:<[^>]*>\s*|[\r\n]\s*)+"
+# Possessive, as any other loop of Java's takes a frame of the stack for every tag in a row.
+_BREAK = r"[^\S\r\n]*+(?:<[^>]*+>\s*+|[\r\n]\s*+)++"
 
 
 def page_lines(html: Column) -> Column:
@@ -49,10 +50,11 @@ def drop_boilerplate(pages: DataFrame, most_share: float = MOST_SHARE, least_pag
     once per page; all pages of a host count, whatever its size.
     """
     lined = pages.select("page_id", host_of(F.col("url")).alias("host"), page_lines(F.col("html")).alias("lines"))
+    lined = lined.withColumn("keys", F.transform("lines", line_key))
     totals = lined.groupBy("host").agg(F.count("*").alias("pages"))
     # Counted in each map task first, so a host or line on very many pages moves as one row per task.
     carried = (
-        lined.select("host", F.explode(F.array_distinct(F.transform("lines", line_key))).alias("line"))
+        lined.select("host", F.explode(F.array_distinct("keys")).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("carrying"))
         .where(F.col("carrying") >= least_pages)
@@ -71,9 +73,11 @@ def drop_boilerplate(pages: DataFrame, most_share: float = MOST_SHARE, least_pag
     else:
         parts = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
         joined = lined.withColumn("part", F.pmod(F.xxhash64("page_id", "lines"), F.lit(PARTS)).cast("int")).join(parts, ["host", "part"], "left")
-    kept = F.filter("lines", lambda x: ~F.array_contains("common", line_key(x)))
+    # The host's lines are hashed once for each page, not searched for every line.
+    met = joined.withColumn("met", F.array_intersect("keys", "common"))
+    kept = F.filter("lines", lambda x, i: ~F.array_contains("met", F.get("keys", i)))
     return (
-        joined.withColumn("kept", F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept))
+        met.withColumn("kept", F.when(F.coalesce(F.size("met"), F.lit(0)) < 1, F.col("lines")).otherwise(kept))
         .select(
             "page_id",
             "host",

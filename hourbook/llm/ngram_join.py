@@ -34,6 +34,8 @@ BLOCK_SHINGLES = 1 << 21
 PANEL = 2048
 # Candidates (16 bytes each) are broadcast up to this number; beyond it they are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
+# Bands sent on at a time.
+BAND_ROWS = 1 << 18
 # A band counts only if it holds so many shingles: a single frequent phrase then brings nobody together.
 BAND_SHINGLES = 3
 
@@ -105,6 +107,7 @@ def _bands(words: int, percent: int):
             seen: set[int] = set()
             keys: list[np.ndarray] = []
             names: list[int] = []
+            held = 0
             for shingles in shingle_sets(batch.column(0), words):
                 name = set_id(shingles)
                 if name in seen or not len(shingles):
@@ -112,9 +115,10 @@ def _bands(words: int, percent: int):
                 seen.add(name)
                 keys.append(band_keys(shingles, percent))
                 names.append(name)
-                if sum(map(len, keys[-1:])) > 1 << 20 or len(keys) == 2000:
+                held += len(keys[-1])
+                if held > BAND_ROWS:
                     yield _keyed(keys, names)
-                    keys, names = [], []
+                    keys, names, held = [], [], 0
             if keys:
                 yield _keyed(keys, names)
 

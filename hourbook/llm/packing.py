@@ -25,7 +25,7 @@ from hourbook.llm.word_tokens import load_tokenizer
 from hourbook.session import ship_package
 from hourbook.sources.tables import table_path
 
-# Examples that wait for a place at one time.
+# Examples that wait for a place at one time; more do if they don't fill a sequence yet.
 POOL = 512
 # Texts tokenised together.
 GROUP = 256
@@ -36,7 +36,7 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens big
 @dataclass(frozen=True)
 class Limits:
     tokens: int = 4096
-    segments: int = 1024
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
@@ -68,7 +68,7 @@ class Packer:
             self.waiting.append((doc_id, start, ids[start:], total))
             self.needs = np.vstack([self.needs, need])
         if len(self.waiting) >= POOL:
-            while len(self.waiting) > POOL // 2:
+            while len(self.waiting) > POOL // 2 and (self.needs.sum(axis=0) >= self.limits).any():
                 self._fill(self.limits)
 
     def finish(self) -> None:

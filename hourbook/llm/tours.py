@@ -23,7 +23,7 @@ def _followed(values: list[str]):
         # The last link jumps to a place past all others, whose sums are zero.
         after = np.append(np.where(np.asarray(nexts.is_null()), len(arcs), after), len(arcs))
         sums = np.vstack([np.column_stack([np.asarray(table.column(x)) for x in values]), np.zeros(len(values), np.int64)])
-        while (after[:-1] < len(arcs)).any():
+        for _ in range(len(arcs).bit_length()):
             sums, after = sums + sums[after], after[after]
         return pa.table({"arc": table.column("arc"), **{x: sums[:-1, i] for i, x in enumerate(values)}})
 
@@ -47,7 +47,7 @@ def sums_to_end(spark: SparkSession, links: DataFrame, values: list[str], short:
     current, taken = written(spark, links.select(columns), "links"), []
     while current.count() > short:
         coin = {x: F.pmod(F.xxhash64(x, F.lit(len(taken))), F.lit(2)) for x in ("arc", "next")}
-        takes = (coin["arc"] == 1) & F.coalesce(coin["next"] == 0, F.lit(False))
+        takes = (coin["arc"] == 1) & (coin["next"] == 0) & F.col("next").isNotNull()
         takers = current.where(takes).select(F.col("next").alias("arc"), F.struct(*columns).alias("taker"))
         met = written(spark, current.where(coin["arc"] == 0).join(takers, "arc", "left"), "met")
         longer = met.where("taker is not null").select("taker.arc", "next", *[(F.col(x) + F.col(f"taker.{x}")).alias(x) for x in values])
