@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Every stage gets what the one before it kept.  Run it with
+Every stage gets what the one before it kept, with all columns as they were;
+the last one returns packed pieces.  An empty table stays empty.  Run it with
 ``spark-submit corpus_pipeline.py TABLES_DIR OUTPUT_DIR``.
 """
 
@@ -20,15 +21,24 @@ from hourbook.llm.toxicity import learn_toxicity, score_toxicity
 from hourbook.sources.tables import table_path
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text beside a struct of the other columns, whose names then can't clash with those of results."""
+    return docs.select("text", F.struct(*[F.col(f"`{x}`") for x in docs.columns if x != "text"]).alias("document"))
+
+
+def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if x == "text" else F.col(f"document.`{x}`") for x in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts that are in none of the labelled languages."""
-    return identify(docs, learn_models(docs)).where(~F.col("rejected")).select(docs.columns)
+    """Drop texts that are in none of the labelled languages; null texts and those without a letter are among them."""
+    return _together(identify(_apart(docs), learn_models(docs)).where(~F.col("rejected")), docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop toxic texts."""
+    """Drop toxic texts; without labels, none is."""
     model = learn_toxicity(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return _together(score_toxicity(_apart(docs), model).where("predicted = 0"), docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
