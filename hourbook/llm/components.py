@@ -1,24 +1,34 @@
 """Connected components of an edge table, by alternating star contractions.
 
 Every step joins the edges with one row per node (its smallest neighbour), so
-a node with very many edges is a skewed join that adaptive execution splits,
-never a collected list.  The number of steps grows with the logarithm of the
+a node with very many edges is a skewed join, never a collected list.  The number of steps grows with the logarithm of the
 graph's size.
 """
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.session import new_run_dir
+from hourbook.session import new_run_dir, remove_run_dir
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared run folder and read back: its lineage ends there."""
     path = new_run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    found = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[found] = path
+    return found
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the folder of a table that ``written`` returned, once nothing reads it any more."""
+    remove_run_dir(table.sparkSession, _FOLDERS.pop(table))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,7 +58,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         found = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == before or not found[0]:
             break
-        before = found
-        current = written(spark, _small_star(_large_star(current)), "edges")
+        before, old = found, current
+        current = written(spark, _small_star(_large_star(old)), "edges")
+        discard(old)
     roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.union(current.select("b", "b").distinct())

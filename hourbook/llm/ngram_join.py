@@ -4,7 +4,8 @@ The overlaps are those of a sparse matrix product: documents by shingles,
 times its transpose.  Size bounds keep it small.  Two sets of sizes a <= b can
 reach the asked similarity only if they differ in at most H shingles, and H
 follows from the sizes.  So the columns are dealt into more than H bands by
-hash: at least one band then holds the same shingles in both documents.
+hash: at least one band then holds the same shingles in both documents.  It is
+also among the H + 1 fullest bands of one of them, and so of both.
 Documents that agree in no band are never multiplied.  Those that do are
 multiplied block by block, panel after panel of columns, dropping documents
 that can no longer reach their bound.
@@ -29,15 +30,13 @@ from hourbook.sources.tables import table_path
 
 # Documents and shingles that one block of the product may hold.
 BLOCK_DOCS = 1024
-BLOCK_SHINGLES = 1 << 21
+BLOCK_SHINGLES = 1 << 20
 # Columns multiplied at a time.
 PANEL = 2048
 # Candidates (16 bytes each) are broadcast up to this number; beyond it they are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 # Bands sent on at a time.
 BAND_ROWS = 1 << 18
-# A band counts only if it holds so many shingles: a single frequent phrase then brings nobody together.
-BAND_SHINGLES = 3
 
 
 def most_different(largest: int, percent: int) -> int:
@@ -49,34 +48,44 @@ def size_classes(largest: int, percent: int) -> list[int]:
     """Lower bounds of classes such that linked sets are in the same or in neighbouring ones."""
     bounds = [1]
     while bounds[-1] <= largest:
-        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent)))
+        bounds.append(_next_class(bounds[-1], percent))
     return bounds
 
 
+def _next_class(low: int, percent: int) -> int:
+    return max(low + 1, -(-low * 100 // percent), low * 3 // 2)
+
+
 def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two linked, different sets share at least one; the lowest byte is the size class."""
+    """Keys of which any two linked, different sets share at least one; the lowest byte is the size class.
+
+    Sets of one class meet in its bands, and those of two neighbouring classes
+    in the bands of the upper one.  Bands are taken from the fullest on, the
+    first of equals: a band that is the same in both sets has the same place
+    in this order, so each set needs only one more than can differ.  A single
+    frequent phrase fills no band and brings nobody together.
+    """
     size = len(shingles)
     bounds = size_classes(size, percent)
-    own, keys = len(bounds) - 2, []
+    own, keys, largest = len(bounds) - 2, [], size * 100 // percent
     for level in (own, own + 1):
         low = bounds[level]
-        high = max(low + 1, -(-low * 100 // percent))
-        differing = most_different(high - 1, percent)
-        if not differing:
-            continue  # only equal sets link at this size
-        bands = differing + 1 + differing // 3
+        high = _next_class(low, percent)
+        differing = (size + min(largest, high - 1)) * (100 - percent) // (100 + percent)
+        if largest < low or not differing:
+            continue  # no linked set in the upper class, or only equal ones in this
+        most = most_different(high - 1, percent)
+        bands = most + 1 + most // 5
         salt = np.uint64(level * 2 + 1)
         slots = (mix(shingles ^ salt) % np.uint64(bands)).astype(np.int64)
         counts = np.bincount(slots, minlength=bands)
         sums = np.zeros(bands, dtype=np.uint64)
         np.add.at(sums, slots, mix(shingles + salt))
-        named = mix(sums + mix(np.arange(bands, dtype=np.uint64) + (salt << np.uint64(32))))
-        full = counts >= BAND_SHINGLES
-        found = [named[full]]
-        if full.sum() <= differing:  # too few full bands to be sure of one untouched
-            found.append(named[(counts > 0) & ~full])
-            if (counts > 0).sum() <= differing:
-                found.append(mix(shingles + (salt << np.uint64(40))))
+        kept = np.argsort(-counts, kind="stable")[: differing + 1]
+        kept = kept[counts[kept] > 0]
+        found = [mix(sums[kept] + mix(kept.astype(np.uint64) + (salt << np.uint64(32))))]
+        if len(kept) <= differing:  # too few bands to be sure of one untouched
+            found.append(mix(shingles + (salt << np.uint64(40))))
         keys += [(x & ~np.uint64(255)) | np.uint64(level & 255) for x in found]
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
@@ -243,15 +252,22 @@ def _multiplied(rows: DataFrame, percent: int) -> DataFrame:
 def _links(spark: SparkSession, sets: DataFrame, pools: DataFrame, percent: int) -> DataFrame:
     """Links between the sets of every pool of candidates.
 
-    Pools that fit one block are multiplied whole, many to a task.  In a
+    Pools that fit one block are multiplied whole, small ones many to a task.  In a
     larger pool one block is first multiplied with every other.  Most near
     copies then hang together, and only sets outside the pool's largest
     cluster still have to meet all the others.
     """
     sets = sets.join(pools, "pool")
-    tasks = F.greatest(F.lit(1), F.ceil(F.lit(pools.where("blocks = 1").agg(F.sum("sets")).first()[0] or 0) / (BLOCK_DOCS // 2)))
+    sets = sets.withColumn("weight", F.greatest(F.col("shingles_in_pool") / BLOCK_SHINGLES, F.col("sets") / BLOCK_DOCS))
+    little = (F.col("blocks") == 1) & (F.col("weight") < 1 / 8)
+    load = pools.where("blocks = 1").agg(F.sum(F.col("shingles_in_pool") / BLOCK_SHINGLES + F.col("sets") / BLOCK_DOCS)).first()[0] or 0
+    shared = F.pmod(F.xxhash64("pool"), F.lit(int(2 * load) + 1))
     small = sets.where("blocks = 1").select(
-        "*", F.pmod(F.xxhash64("pool"), tasks).alias("task"), F.lit(-1).alias("part"), F.lit(True).alias("in_left"), F.lit(True).alias("in_right")
+        "*",
+        F.when(little, shared).otherwise(F.col("pool")).alias("task"),
+        F.when(little, -1).otherwise(-2).alias("part"),
+        F.lit(True).alias("in_left"),
+        F.lit(True).alias("in_right"),
     )
     links = written(spark, _multiplied(small, percent), "links")
     if pools.where("blocks > 1").isEmpty():
@@ -305,8 +321,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     places = met.select(place["a"].alias("node"), F.col("a").alias("set_id")).union(met.select(place["b"], "b")).distinct()
     pooled = pooled.join(places, "node").join(owners, "set_id").select("set_id", "owner", "size", F.col("root").alias("pool"))
     pooled = written(spark, pooled, "pooled")
-    pools = pooled.groupBy("pool").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles")).select(
-        "pool", "sets", F.greatest(F.ceil(F.col("sets") / BLOCK_DOCS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")
+    pools = pooled.groupBy("pool").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles_in_pool")).select(
+        "*", F.greatest(F.ceil(F.col("sets") / BLOCK_DOCS), F.ceil(F.col("shingles_in_pool") / BLOCK_SHINGLES)).alias("blocks")
     )
     pools = written(spark, pools, "pools")
 
