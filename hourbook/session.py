@@ -59,9 +59,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+_RUN_DIRS: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/hourbook/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/hourbook/{job}-{uuid.uuid4().hex[:12]}"
+    _RUN_DIRS.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_run_dir`` gave in this process and that is no longer read."""
+    _RUN_DIRS.remove(path)
+    jpath = _jpath(spark, path)
+    _fs(spark, jpath).delete(jpath, True)
 
 
 def _jpath(spark: SparkSession, path: str):
