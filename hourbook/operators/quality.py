@@ -148,6 +148,7 @@ def unusable_totals(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
         F.when(base.isNull(), F.lit("missing_start"))
         .when(F.isnan(base), F.lit("nan_start"))
         .when(F.isnan(cleaned), F.lit("nan_flights"))
+        .otherwise(F.lit("opposite_infinities"))
     )
     return (
         aircraft.join(recent, on=AIRCRAFT_ID, how="left")

@@ -286,7 +286,7 @@ s AS (SELECT a.aircraft_id, a.model, a.initial_total_flight_hours,
 SELECT aircraft_id, model, initial_total_flight_hours, recent_flight_hours,
        CASE WHEN initial_total_flight_hours IS NULL THEN 'missing_start'
             WHEN isnan(initial_total_flight_hours) THEN 'nan_start'
-            WHEN isnan(recent_flight_hours) THEN 'nan_flights' END AS cause
+            WHEN isnan(recent_flight_hours) THEN 'nan_flights' ELSE 'opposite_infinities' END AS cause
 FROM s
 WHERE initial_total_flight_hours + recent_flight_hours IS NULL
    OR isnan(initial_total_flight_hours + recent_flight_hours)
@@ -439,6 +439,7 @@ def publish_and_notify(spark: SparkSession, tables_dir: str) -> DataFrame:
             layout,
             watched_bucket(spark),
             table=status_table_name(spark),
+            versioned=True,
         )
     except ContractViolation as failure:
         # A failed check publishes nothing: no marker, no event, no message.

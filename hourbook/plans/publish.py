@@ -91,7 +91,8 @@ def publish_and_notify(
         report = run_flight_hours_job(
             spark, aircraft, flights, layout.marker_root, target_path=layout.table_path(table), table=table
         )
-    event_id = record_marker_event(spark, layout.event_dir, bucket, table)
+    # Like the marker, the message names the table without its catalog and database.
+    event_id = record_marker_event(spark, layout.event_dir, bucket, table.rpartition(".")[2])
     query = start_notification_stream(
         spark, layout.event_dir, layout.outbox, layout.checkpoint, bucket, template
     )

@@ -62,10 +62,10 @@ def test_invalid_durations(spark):
 
 
 def test_unusable_totals(spark):
-    aircraft = [("A", "m", None), ("B", "m", NAN), ("C", "m", 5.0), ("D", "m", 6.0)]
-    flights = [("1", "A", None, 2.0), ("2", "C", None, NAN), ("3", "D", None, 1.0)]
+    aircraft = [("A", "m", None), ("B", "m", NAN), ("C", "m", 5.0), ("D", "m", 6.0), ("E", "m", INF), ("F", "m", INF)]
+    flights = [("1", "A", None, 2.0), ("2", "C", None, NAN), ("3", "D", None, 1.0), ("4", "E", None, -INF), ("5", "F", None, 1.0)]
     found = quality.unusable_totals(spark.createDataFrame(aircraft, AIRCRAFT_SCHEMA), spark.createDataFrame(flights, FLIGHT_SCHEMA))
-    assert _rows(found.select("aircraft_id", "cause")) == {("A", "missing_start"), ("B", "nan_start"), ("C", "nan_flights")}
+    assert _rows(found.select("aircraft_id", "cause")) == {("A", "missing_start"), ("B", "nan_start"), ("C", "nan_flights"), ("E", "opposite_infinities")}
 
 
 def test_hours_by_model(spark):
