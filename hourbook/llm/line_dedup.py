@@ -21,13 +21,13 @@ BROADCAST_LINES = 4_000_000
 PARTS = 64
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 # Possessive, as any other loop of Java's takes a frame of the stack for every tag in a row.
-_BREAK = r"[^\S\r\n]*+(?:<[^>]*+>\s*+|[\r\n]\s*+)++"
+_BREAK = r"(?:<[^>]*+>\s*+|[\r\n]\s*+)++"
 
 
 def page_lines(html: Column) -> Column:
     """The visible lines of a page: its text between tags and line ends, trimmed, in order."""
     text = F.regexp_replace(F.coalesce(html, F.lit("")), _HIDDEN, "\n")
-    return F.filter(F.split(text, _BREAK), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, _BREAK), lambda line: F.rtrim(line, F.lit(" \t\v\f"))), lambda line: line != "")
 
 
 def host_of(url: Column) -> Column:
@@ -50,11 +50,10 @@ def drop_boilerplate(pages: DataFrame, most_share: float = MOST_SHARE, least_pag
     once per page; all pages of a host count, whatever its size.
     """
     lined = pages.select("page_id", host_of(F.col("url")).alias("host"), page_lines(F.col("html")).alias("lines"))
-    lined = lined.withColumn("keys", F.transform("lines", line_key))
     totals = lined.groupBy("host").agg(F.count("*").alias("pages"))
     # Counted in each map task first, so a host or line on very many pages moves as one row per task.
     carried = (
-        lined.select("host", F.explode(F.array_distinct("keys")).alias("line"))
+        lined.select("host", F.explode(F.array_distinct(F.transform("lines", line_key))).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("carrying"))
         .where(F.col("carrying") >= least_pages)
@@ -73,11 +72,12 @@ def drop_boilerplate(pages: DataFrame, most_share: float = MOST_SHARE, least_pag
     else:
         parts = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
         joined = lined.withColumn("part", F.pmod(F.xxhash64("page_id", "lines"), F.lit(PARTS)).cast("int")).join(parts, ["host", "part"], "left")
-    # The host's lines are hashed once for each page, not searched for every line.
-    met = joined.withColumn("met", F.array_intersect("keys", "common"))
-    kept = F.filter("lines", lambda x, i: ~F.array_contains("met", F.get("keys", i)))
+    # The host's lines are hashed once for each page, not searched for every line; most pages then have none of them.
+    met = F.when(F.col("common").isNotNull(), F.array_intersect(F.transform("lines", line_key), F.col("common")))
+    kept = F.filter("lines", lambda x: ~F.array_contains("met", line_key(x)))
     return (
-        met.withColumn("kept", F.when(F.coalesce(F.size("met"), F.lit(0)) < 1, F.col("lines")).otherwise(kept))
+        joined.withColumn("met", met)
+        .withColumn("kept", F.when(F.coalesce(F.size("met"), F.lit(0)) < 1, F.col("lines")).otherwise(kept))
         .select(
             "page_id",
             "host",
