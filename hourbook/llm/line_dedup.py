@@ -15,7 +15,7 @@ LEAST_PAGES = 3
 # Tags inside a sentence leave lone words and short pieces of it as lines, which recur by chance; they need this share.
 MOST_PIECE_SHARE = 0.3
 _SPACED = r"[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
-PIECE = rf"^{_SPACED}$|^{_SPACED}(?:\s+{_SPACED}){{1,2}}(?<![.!?])$"
+PIECE = rf"^{_SPACED}+(?:$|(?:\s++{_SPACED}+){{1,2}}+(?<![.!?])$)"
 # Boilerplate lines (8 bytes each) are broadcast up to this number; beyond it a host's pages are joined in so many parts.
 BROADCAST_LINES = 4_000_000
 PARTS = 64
