@@ -83,12 +83,18 @@ def test_linked_sets_share_a_band(common, only_a, only_b, percent, seed):
             assert np.intersect1d(ngram_join.band_keys(a, percent), ngram_join.band_keys(b, percent)).size
 
 
-def test_exact_copies(odd_docs):
+@pytest.mark.parametrize("short_bytes", [8, 1])
+def test_exact_copies(odd_docs, monkeypatch, short_bytes):
+    # With one byte, most of the many chunks share their short form and have to be told apart by whole digests.
+    monkeypatch.setattr(exact_dedup, "SHORT_BYTES", short_bytes)
+    chunks = [(100 + i, ", ".join(f"so{(i * k) % 90} Now" for k in range(40)), "en", "src", "mine", 1.0) for i in range(60)]
+    more = odd_docs.sparkSession.createDataFrame(chunks, odd_docs.schema)
+    texts = {**dict(enumerate(TEXTS)), **{x[0]: x[1] for x in chunks}}
     groups: dict[str, list[int]] = {}
-    for i, text in enumerate(TEXTS):
+    for i, text in texts.items():
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(i)
     want = {(i, v[0], len(v), i == v[0], hashlib.sha256(k.encode()).hexdigest()) for k, v in groups.items() for i in v}
-    assert {tuple(r) for r in exact_dedup.exact_duplicates(odd_docs).collect()} == want
+    assert {tuple(r) for r in exact_dedup.exact_duplicates(odd_docs.union(more)).collect()} == want
 
 
 def test_pieces_match_the_library(odd_docs):
