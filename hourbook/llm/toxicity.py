@@ -1,6 +1,7 @@
 """Toxic texts, told by how well two zstandard dictionaries compress their words.
 
-One dictionary is made of toxic text, the other of ordinary text.  A window
+One dictionary is trained on toxic text: it holds the words that set it apart.
+The other one holds the most common words of ordinary text.  A window
 is one word of the text.  It is compressed with both, before a line that both
 dictionaries end in: zstandard would otherwise store so short a text as it
 is, and never matches the last bytes of its input.  A window is toxic when the toxic dictionary saves enough bytes over the
@@ -11,28 +12,28 @@ chance.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.llm.components import written
 from hourbook.llm.merges import WordStore
-from hourbook.llm.samples import collected, fold, spread_sample
+from hourbook.llm.samples import fold, spread_sample
 from hourbook.session import ship_package
 from hourbook.sources.tables import table_path
 
-# The sample: so many toxic and so many ordinary texts.  Words are learned from so many characters of each.
+# The sample: so many toxic and so many ordinary texts, which are read whole.
 SAMPLE_TEXTS = 3000
-SAMPLE_CHARACTERS = 20_000
 DICTIONARY_BYTES = 16_384
-# A word is toxic text if at least this share of toxic texts has it, this many times the ordinary share.
-LEAST_SHARE, LEAST_LIFT = 0.02, 8.0
+# A word is toxic text if at least this share of toxic texts has it, this many times the ordinary share, and so many texts.
+LEAST_SHARE, LEAST_LIFT, LEAST_TEXTS = 0.02, 8.0, 3
+# Ordinary words are ranked by their average share of a text's distinct words, of which a short text counts as having so many.
+LEAST_WORDS = 20
 # Words in a stretch, and toxic windows in it that are told apart; more count as this many.
 STRETCH = 100
 MOST_WINDOWS = 8
@@ -64,31 +65,19 @@ def _densest(toxic: np.ndarray) -> int:
     return min(int((np.searchsorted(places, places + STRETCH) - np.arange(len(places))).max()), MOST_WINDOWS)
 
 
-class ToxicityModel:
-    """Learned from (toxic 0 or 1, text) pairs of one part and calibrated on those of another.
+def word_shares(text: str) -> dict[str, float]:
+    """The distinct words of a text, each with its share of them."""
+    words = {_EDGES.sub("", x) for x in text.lower().split()} - {""}
+    return dict.fromkeys(sorted(words), 1 / max(len(words), LEAST_WORDS))
 
-    Without the latter (``None``), ``calibrate`` has to be called before ``score``.
-    """
 
-    def __init__(self, learning: list[tuple[int, str]], calibration: list[tuple[int, str]] | None) -> None:
-        found = {0: Counter(), 1: Counter()}
-        texts = {0: 0, 1: 0}
-        for toxic, text in {(int(toxic == 1), text) for toxic, text in learning}:
-            found[toxic].update({_EDGES.sub("", x) for x in text.lower().split()} - {""})
-            texts[toxic] += 1
-        weights = {}
-        for word, count in found[1].items():
-            share, ordinary = count / texts[1], (found[0][word] + 0.5) / (texts[0] + 1)
-            if count >= 3 and share >= LEAST_SHARE and share >= LEAST_LIFT * ordinary:
-                weights[word] = count * math.log(share / ordinary)
-        self.toxic = sorted(weights, key=lambda x: (-weights[x], x))
-        common = sorted((x for x in found[0] if x not in weights), key=lambda x: (-found[0][x], x))
-        self.ordinary = common[: DICTIONARY_BYTES // 4]
+class ToxicityModel:
+    """Scores texts by two dictionaries of words, the most telling first; ``calibrate`` has to be called before ``score``."""
+
+    def __init__(self, toxic: list[str], ordinary: list[str]) -> None:
+        self.toxic, self.ordinary = toxic, ordinary
         self.least, self.share = SAVINGS[0], 0.0
         self.found, self.rates = np.zeros(MOST_WINDOWS + 1), np.ones(MOST_WINDOWS + 1)
-        if calibration is not None:
-            used = calibration or learning
-            self.calibrate([toxic for toxic, _ in used], self.measure([text for _, text in used]))
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("words", "pair")}
@@ -147,16 +136,44 @@ class ToxicityModel:
         return self._chances(windows, np.array([len(x) for x in savings], dtype=np.int64))
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for toxic, copies, text in zip(*(batch.column(x).to_pylist() for x in ("toxic", "copies", "text")), strict=True):
+            # The empty word stands for the text itself.
+            found = {"": 1.0, **word_shares(text)}
+            columns = [pa.array([x] * len(found), kind) for x, kind in ((toxic, pa.int32()), (copies, pa.int64()))]
+            columns += [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["toxic", "copies", "word", "share"])
+
+
+def _dictionaries(sample: DataFrame) -> ToxicityModel:
+    """The dictionaries of a sample (``toxic``, ``text``); copies of a text count once."""
+    texts = sample.select(F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("copies"), "text")
+    each = texts.mapInArrow(_counted, "toxic int, copies bigint, word string, share double").groupBy("toxic", "copies", "word").agg(F.first("share").alias("share"))
+    words = each.groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum(F.when(F.col("toxic") == 0, F.col("share"))).alias("share")
+    )
+    words = written(sample.sparkSession, words, "words")
+    whole = words.where("word = ''").first()
+    if whole is None:
+        return ToxicityModel([], [])
+    share, lift = F.col("toxic") / max(whole.toxic, 1), F.col("toxic") / max(whole.toxic, 1) / ((F.col("ordinary") + 0.5) / (whole.ordinary + 1))
+    telling = (F.col("toxic") >= LEAST_TEXTS) & (share >= LEAST_SHARE) & (lift >= LEAST_LIFT)
+    words = words.where("word <> ''")
+    toxic = words.where(telling).orderBy(F.desc(F.col("toxic") * F.log(lift)), "word").limit(DICTIONARY_BYTES // 4)
+    ordinary = words.where(~telling & (F.col("ordinary") > 0)).orderBy(F.desc(F.round("share", 9)), "word").limit(DICTIONARY_BYTES // 4)
+    return ToxicityModel(*([row.word for row in x.select("word").collect()] for x in (toxic, ordinary)))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from a bounded sample of labelled documents outside the held-out fold; its fold 1 calibrates, with whole texts."""
+    """A model from a bounded sample of labelled documents outside the held-out fold; its fold 1 calibrates."""
+    spark = docs.sparkSession
+    ship_package(spark)
     # The labels are sampled first: so few rows can be broadcast, and no text is shuffled.
-    chosen = spread_sample(labels.select("doc_id", "toxic"), "toxic", SAMPLE_TEXTS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    learning = [(toxic, text) for toxic, _, text in collected(sample.where(fold() != 1), "toxic", SAMPLE_CHARACTERS)]
-    model = ToxicityModel(learning, None)
-    # Whole texts can be long, so they are measured where they are read.
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    chosen = spread_sample(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "toxic", SAMPLE_TEXTS)
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    model = _dictionaries(sample.where(fold() != 1))
+    shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,12 +181,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             columns = [batch.column("toxic").cast(pa.int32()), pa.array(measured.tolist(), pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["toxic", "measured"])
 
-    whole = sample.where((fold() == 1) & F.col("text").isNotNull()).select("toxic", "text")
-    rows = whole.mapInArrow(run, "toxic int, measured array<bigint>").collect()
-    if rows:
-        model.calibrate([x.toxic for x in rows], np.array([x.measured for x in rows]))
-    else:
-        model.calibrate([toxic for toxic, _ in learning], model.measure([text for _, text in learning]))
+    def measured(rows: DataFrame) -> list[Row]:
+        return rows.select("toxic", "text").mapInArrow(run, "toxic int, measured array<bigint>").collect()
+
+    # A small table can lack texts in fold 1; then those that taught the words calibrate too.
+    rows = measured(sample.where(fold() == 1)) or measured(sample)
+    model.calibrate([x.toxic for x in rows], np.array([x.measured for x in rows], dtype=np.int64).reshape(len(rows), 1 + len(SAVINGS)))
     return model
 
 

@@ -236,9 +236,11 @@ def test_held_out_accuracy(spark):
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
     languages = language_id.document_languages(spark, tables).where("held_out").join(docs, "doc_id")
     assert languages.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    clean = toxicity.document_toxicity(spark, tables).join(labels, "doc_id").where("toxic = 0")
-    assert clean.agg(F.avg("predicted")).first()[0] < 0.02
+    rates = toxicity.document_toxicity(spark, tables).where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted")).collect()
+    rates = dict(tuple(r) for r in rates)
+    assert rates[0] < 0.02 and rates[1] > 0.85
 
 
 def test_models_take_odd_rows(odd_docs):
@@ -247,6 +249,7 @@ def test_models_take_odd_rows(odd_docs):
     assert [found[i] for i in (0, 1, 2)] == ["und"] * 3 and found[3] == "en"
     assert language_id.identify(odd_docs, language_id.LanguageModels([])).where("lang_pred <> 'und'").count() == 0
     model = toxicity.ToxicityModel([], [])
+    model.calibrate([], model.measure([]))
     assert toxicity.score_toxicity(odd_docs, model).where("score between 0 and 1 and predicted = 0").count() == len(TEXTS)
 
 
@@ -261,7 +264,9 @@ def test_toxicity_is_held_against_the_length():
     def labelled() -> list[tuple[int, str]]:
         return [(1, text(100, 10, 30, 50, 70)) for _ in range(40)] + [(0, text(500, *[9] * (i % 10 == 0))) for i in range(200)]
 
-    model = toxicity.ToxicityModel(labelled(), labelled())
+    model = toxicity.ToxicityModel(vile, plain)
+    calibration = labelled()
+    model.calibrate([toxic for toxic, _ in calibration], model.measure([x for _, x in calibration]))
     scattered, passage = text(30_000, 50, 9000, 17_000, 25_000), text(30_000, 20_000, 20_020, 20_040, 20_060)
     assert (model.score([scattered, passage, text(100, 10, 30, 50, 70), text(30_000)]) >= 0.5).tolist() == [False, True, True, False]
 
