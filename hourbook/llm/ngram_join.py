@@ -340,6 +340,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     named = owners.join(roots.join(least, "root").select("set_id", "component_id"), "set_id", "left").select(
         "set_id", F.coalesce("component_id", "owner").alias("component_id")
     )
+    # Written out, the names no longer fix how the join is dealt, so adaptive execution can split a large group of equal texts.
+    named = written(spark, named, "named")
     return described.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
