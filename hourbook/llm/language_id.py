@@ -9,16 +9,17 @@ is far above what texts of its length reach in calibration.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourbook.llm.merges import WordStore
-from hourbook.llm.samples import collected, fold, spread_sample
+from hourbook.llm.samples import fold, spread_sample
 from hourbook.llm.shingles import mix
 from hourbook.session import ship_package
 from hourbook.sources.tables import table_path
@@ -26,11 +27,12 @@ from hourbook.sources.tables import table_path
 UNDETERMINED = "und"
 ORDER = 4
 DISCOUNT = 0.75
-# The learning sample: so many texts of each language, and so many characters of each.
+# The learning sample: about so many whole texts of each language.
 SAMPLE_TEXTS = 600
-SAMPLE_CHARACTERS = 20_000
 # A text is rejected when its cross-entropy lies so many deviations above the usual.
 REJECT_AT = 8.0
+# How far the cross-entropy of a single letter strays, in nats; that of a text strays less, by the root of its letters.
+SPREAD_OF_LETTERS = 2.0
 # Cross-entropies are remembered in steps of 1/1024 nat.
 STEP = 1024
 _LETTERS = np.zeros(0x110000, dtype=bool)
@@ -42,22 +44,30 @@ def _letters() -> np.ndarray:
     return _LETTERS
 
 
-def _ngrams(words: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """For every letter of the words and every word's end: its word, and the hashes of its n-grams and their contexts."""
+def _spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of all words, each after a gap, with 0 for anything else; and the places of letters and word ends."""
     gap = " " * (ORDER - 1)
-    lowered = [x.lower() for x in words]
-    points = np.frombuffer((gap + gap.join(lowered) + gap).encode("utf-32-le"), dtype=np.uint32)
+    points = np.frombuffer((gap + gap.join(words) + gap).encode("utf-32-le"), dtype=np.uint32)
     symbols = np.where(_letters()[points], points, 0).astype(np.uint64)
-    at = np.flatnonzero((symbols[ORDER - 1 :] != 0) | (symbols[ORDER - 2 : -1] != 0)) + ORDER - 1
-    starts = np.cumsum([len(x) + ORDER - 1 for x in lowered])
-    owners = np.searchsorted(starts, at - (ORDER - 1), side="right")
-    contexts, grams = [], []
-    context = np.zeros(len(at), dtype=np.uint64)
+    return symbols, np.flatnonzero((symbols[ORDER - 1 :] != 0) | (symbols[ORDER - 2 : -1] != 0)) + ORDER - 1
+
+
+def _hashed(recent: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The hashes of the n-grams of each order and of their contexts; ``recent[k]`` holds the symbols ``k`` places back."""
+    contexts, grams = [np.zeros(len(recent[0]), dtype=np.uint64)], []
     for order in range(1, ORDER + 1):
-        contexts.append(context)
-        grams.append(mix(context * np.uint64(31) + symbols[at] + np.uint64(order << 40)))
-        context = mix(context * np.uint64(37) + symbols[at - order] + np.uint64(order << 48))
-    return owners, grams, contexts
+        grams.append(mix(contexts[-1] * np.uint64(31) + recent[0] + np.uint64(order << 40)))
+        if order < ORDER:
+            contexts.append(mix(contexts[-1] * np.uint64(37) + recent[order] + np.uint64(order << 48)))
+    return grams, contexts
+
+
+def count_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``ORDER`` symbols of a whole text, last symbol first, and how often each occurs."""
+    symbols, at = _spelled([x.lower() for x in text.split()])
+    longest = _hashed([symbols[at - k] for k in range(ORDER)])[0][-1]
+    _, first, times = np.unique(longest, return_index=True, return_counts=True)
+    return np.stack([symbols[at[first] - k] for k in range(ORDER)], axis=1).astype(np.uint32), times
 
 
 @dataclass
@@ -80,10 +90,9 @@ class HashArray:
         return self.values[np.where(self.keys[at] == hashes, at, len(self.keys))]
 
 
-def _counted(words: Counter) -> list[tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]:
+def _shares(windows: np.ndarray, times: np.ndarray) -> list[tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]:
     """One language: for each order, n-grams with their discounted shares and contexts with what is left for shorter ones."""
-    owners, grams, contexts = _ngrams(list(words))
-    times = np.array(list(words.values()), dtype=np.float64)[owners]
+    grams, contexts = _hashed(list(windows.T.astype(np.uint64)))
     tables = []
     for order in range(ORDER):
         keys, first, inverse = np.unique(grams[order], return_index=True, return_inverse=True)
@@ -93,33 +102,30 @@ def _counted(words: Counter) -> list[tuple[tuple[np.ndarray, np.ndarray], tuple[
             longer = np.unique(grams[order + 1], return_index=True)[1]
             counts = np.bincount(inverse[longer], minlength=len(keys)).astype(np.float64)
         around, place = np.unique(contexts[order][first], return_inverse=True)
-        totals, kinds = np.bincount(place, counts), np.bincount(place)
-        shares = np.maximum(counts - DISCOUNT, 0) / totals[place]
+        shares = np.maximum(counts - DISCOUNT, 0) / np.bincount(place, counts)[place]
         tables.append(((keys, shares), (around, 1 - np.bincount(place, shares))))
-        assert len(kinds) == len(around)
     return tables
 
 
 class LanguageModels:
-    """Learned from (language, text) pairs; scores words, which are remembered."""
-
-    def __init__(self, texts: list[tuple[str, str]]) -> None:
-        counts: dict[str, Counter] = {}
-        for language, text in texts:
-            counts.setdefault(language, Counter()).update(text.split())
-        counts = {k: v for k, v in sorted(counts.items()) if len(_ngrams(list(v))[0])}
-        self.languages = list(counts)
-        learned = [_counted(x) for x in counts.values()]
+    """Learned from each language's windows and their counts; scores words, which are remembered."""
+
+    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
+        self.languages = sorted(k for k, (_, times) in counts.items() if len(times))
+        learned = [_shares(*counts[x]) for x in self.languages]
         self.grams = [HashArray.joined([x[k][0] for x in learned], 0.0) for k in range(ORDER)] if learned else []
         self.contexts = [HashArray.joined([x[k][1] for x in learned], 1.0) for k in range(ORDER)] if learned else []
-        self.usual, self.spread_of_texts, self.spread_of_letters = 0.0, 1.0, 1.0
+        self.usual, self.spread_of_texts = 0.0, 1.0
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "words"}
 
     def _score_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per word: its letters, then its cross-entropy in every language."""
-        owners, grams, contexts = _ngrams(words)
+        lowered = [x.lower() for x in words]
+        symbols, at = _spelled(lowered)
+        owners = np.searchsorted(np.cumsum([len(x) + ORDER - 1 for x in lowered]), at - (ORDER - 1), side="right")
+        grams, contexts = _hashed([symbols[at - k] for k in range(ORDER)])
         chance = np.full((len(owners), len(self.languages)), 1e-4, dtype=np.float32)
         for k in range(ORDER):
             chance = self.grams[k].find(grams[k]) + self.contexts[k].find(contexts[k]) * chance
@@ -141,28 +147,57 @@ class LanguageModels:
         totals = np.diff(sums[ends], axis=0)
         return totals[:, 0], totals[:, 1:] / STEP / np.maximum(totals[:, :1], 1)
 
-    def calibrate(self, texts: list[str]) -> None:
-        """Learn how high the lowest cross-entropy of known texts usually is, and how it spreads with length."""
-        letters, entropies = self.score(texts)
-        known = letters >= 50
-        if known.sum() < 10:
-            return
-        best = entropies[known].min(axis=1)
-        self.usual = float(np.median(best))
-        self.spread_of_texts = float(max(np.std(best), 0.05))
-        self.spread_of_letters = 2.0
+    def calibrate(self, letters: np.ndarray, lowest: np.ndarray) -> None:
+        """Learn how high the lowest cross-entropy of known texts usually is, and how it spreads between long ones."""
+        best = lowest[letters >= 50]
+        if len(best) >= 10:
+            self.usual, self.spread_of_texts = float(np.median(best)), float(max(np.std(best), 0.05))
 
     def rejects(self, letters: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-        deviation = np.sqrt(self.spread_of_texts**2 + self.spread_of_letters**2 / np.maximum(letters, 1))
+        deviation = np.sqrt(self.spread_of_texts**2 + SPREAD_OF_LETTERS**2 / np.maximum(letters, 1))
         return (lowest - self.usual) / deviation > REJECT_AT
 
 
 def learn_models(docs: DataFrame) -> LanguageModels:
-    """Models from a bounded sample of the labelled texts outside the held-out fold; its fold 1 calibrates the rejection."""
-    sample = collected(spread_sample(docs.where("text is not null"), "lang", SAMPLE_TEXTS), "lang", SAMPLE_CHARACTERS)
-    models = LanguageModels([(lang, text) for lang, part, text in sample if part != 1] or [(lang, text) for lang, _, text in sample])
+    """Models from a bounded sample of the labelled texts outside the held-out fold; its fold 1 calibrates the rejection.
+
+    The sampled texts are read whole where they lie; only counts and measures reach the driver.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    sample = spread_sample(docs.where("text is not null"), "lang", SAMPLE_TEXTS).select("lang", "text", (fold() == 1).alias("calibrates"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+                windows, times = count_windows(text.as_py())
+                keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * ORDER), len(times), [None, pa.py_buffer(windows.tobytes())])
+                langs = pa.array([lang.as_py()] * len(times), pa.string())
+                yield pa.RecordBatch.from_arrays([langs, keys.cast(pa.binary()), pa.array(times, pa.int64())], names=["lang", "window", "times"])
+
+    def learned(texts: DataFrame) -> LanguageModels:
+        counted = texts.select("lang", "text").mapInArrow(count, "lang string, window binary, times bigint")
+        table = counted.groupBy("lang", "window").agg(F.sum("times").alias("times")).toArrow()
+        counts = {}
+        for lang in table.column("lang").unique().to_pylist():
+            own = table.filter(pc.equal(table.column("lang"), lang))
+            windows = np.frombuffer(b"".join(own.column("window").to_pylist()), dtype=np.uint32).reshape(-1, ORDER)
+            counts[lang] = (windows, own.column("times").to_numpy())
+        return LanguageModels(counts)
+
+    models = learned(sample.where("not calibrates"))
+    if not models.languages:
+        models = learned(sample)
     if models.languages:
-        models.calibrate([text for _, part, text in sample if part == 1])
+        shared = spark.sparkContext.broadcast(models)
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                letters, entropies = shared.value.score(batch.column(0).to_pylist())
+                yield pa.RecordBatch.from_arrays([pa.array(letters, pa.int64()), pa.array(entropies.min(axis=1))], names=["letters", "lowest"])
+
+        measured = sample.where("calibrates").select("text").mapInArrow(measure, "letters bigint, lowest double").toArrow()
+        models.calibrate(measured.column("letters").to_numpy(), measured.column("lowest").to_numpy())
     return models
 
 

@@ -19,7 +19,7 @@ COPYRIGHT_LINE = (
     r"(?im)^[^\w\n]*(?:copyright\b|\(c\)|©)[^\n]*\b[0-9]{4}\b[^\n]*$"
     r"|^[^\w\n]*(?:copyright\s*(?:\(c\)|©)|©)[^\n]*$|^[^\w\n]*all rights reserved[^\w\n]*$"
 )
-NOTICE_WORD = r"(?i)licen[cs]|released under|distributed under"
+NOTICE_WORD = r"(?i)licen[cs]|(?:released|distributed)\W+under"
 
 
 def canonical(text: Column) -> Column:

@@ -16,17 +16,12 @@ def fold(doc_id: str = "doc_id") -> Column:
 def spread_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label outside the held-out fold, chosen by a hash of ``doc_id``.
 
-    At most the 1000 most frequent labels are sampled; rows without a label are left out.
+    Rows without a label are left out.  Labels are classes to tell apart, so their counts fit on the driver.
     """
     known = rows.where(F.col(label).isNotNull() & (fold() != 0))
-    shares = F.lit(0.0)
-    for value, count in known.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect():
-        shares = F.when(F.col(label) == value, min(1.0, per_label / count)).otherwise(shares)
+    counts = known.groupBy(label).count().collect()
+    if not counts:
+        return known
+    shares = F.create_map(*[F.lit(x) for value, count in counts for x in (value, min(1.0, per_label / count))])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return known.where(place < shares)
-
-
-def collected(sample: DataFrame, label: str, characters: int) -> list[tuple[object, int, str]]:
-    """A bounded sample on the driver, as (label, fold, first ``characters`` of the text); null texts are left out."""
-    texts = sample.where("text is not null").select(label, fold().alias("fold"), F.substring("text", 1, characters).alias("text"))
-    return [tuple(row) for row in texts.collect()]
+    return known.where(place < shares[F.col(label)])

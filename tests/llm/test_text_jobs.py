@@ -244,10 +244,10 @@ def test_held_out_accuracy(spark):
 
 
 def test_models_take_odd_rows(odd_docs):
-    models = language_id.LanguageModels([("en", "the cat sat on the mat"), ("fr", "le chat est sur la table")])
+    models = language_id.LanguageModels({"en": language_id.count_windows("the cat sat on the mat"), "fr": language_id.count_windows("le chat est sur la table")})
     found = {r.doc_id: r.lang_pred for r in language_id.identify(odd_docs, models).collect()}
     assert [found[i] for i in (0, 1, 2)] == ["und"] * 3 and found[3] == "en"
-    assert language_id.identify(odd_docs, language_id.LanguageModels([])).where("lang_pred <> 'und'").count() == 0
+    assert language_id.identify(odd_docs, language_id.LanguageModels({})).where("lang_pred <> 'und'").count() == 0
     model = toxicity.ToxicityModel([], [])
     model.calibrate([], model.measure([]))
     assert toxicity.score_toxicity(odd_docs, model).where("score between 0 and 1 and predicted = 0").count() == len(TEXTS)
