@@ -64,6 +64,35 @@ def monthly_utilisation(flights: DataFrame) -> DataFrame:
     return monthly.withColumn("hours_to_date", to_date)
 
 
+def flying_streaks(flights: DataFrame) -> DataFrame:
+    """Every unbroken run of calendar days on which an aircraft flew.
+
+    Rows without an aircraft or a valid date belong to no day.  Flights are
+    summed by day first, so the busiest aircraft is a short window.
+    """
+    day = F.when(is_iso_calendar_date(F.col(FLIGHT_DATE)), F.col(FLIGHT_DATE).try_cast("date"))
+    daily = (
+        flights.select(AIRCRAFT_ID, day.alias("day"), DURATION)
+        .where(F.col(AIRCRAFT_ID).isNotNull() & F.col("day").isNotNull())
+        .groupBy(AIRCRAFT_ID, "day")
+        .agg(F.count("*").alias("rows"), F.sum(DURATION).alias("hours"))
+    )
+    # Within a streak the day and its number grow together, so their difference names the streak.
+    number = F.row_number().over(Window.partitionBy(AIRCRAFT_ID).orderBy("day"))
+    return (
+        daily.withColumn("streak", F.date_sub("day", number))
+        .groupBy(AIRCRAFT_ID, "streak")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("days"),
+            F.sum("rows").alias("flight_rows"),
+            F.sum("hours").alias("flight_hours"),
+        )
+        .drop("streak")
+    )
+
+
 def late_flight_rows(deliveries: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Deliveries that came more than ``after_days`` days after their flight date.
 

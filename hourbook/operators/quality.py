@@ -84,6 +84,39 @@ def key_spelling_variants(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
+def _deletions(key: F.Column) -> F.Column:
+    """Hashes of the key and of every string that is left when one of its characters goes."""
+    spelled = F.transform(
+        F.sequence(F.lit(0), F.length(key)),
+        lambda i: F.xxhash64(F.concat(F.substring(key, F.lit(1), i), F.substring(key, i + 2, F.length(key)))),
+    )
+    return F.array_distinct(spelled)
+
+
+def mistyped_aircraft_keys(aircraft: DataFrame, flights: DataFrame) -> DataFrame:
+    """Unmatched flight keys that are one character away from snapshot keys, with those keys in ``similar_ids``.
+
+    One character may be wrong, missing or too many.  Two such keys have a
+    string in common once at most one character is deleted from each, so
+    they meet in an equi-join on those strings instead of all pairs.  Only
+    few different keys can share such a string, so no join key gets hot.
+    """
+    known = _snapshot_keys(aircraft, F.col(AIRCRAFT_ID), "similar_id")
+    known = known.select("similar_id", F.explode(_deletions(F.col("similar_id"))).alias("left_over"))
+    missed = unmatched_flights(aircraft, flights).where(F.col(AIRCRAFT_ID).isNotNull())
+    return (
+        missed.select("*", F.explode(_deletions(F.col(AIRCRAFT_ID))).alias("left_over"))
+        .join(known, "left_over")
+        .where(F.levenshtein(AIRCRAFT_ID, "similar_id", 1) == 1)
+        .groupBy(AIRCRAFT_ID)
+        .agg(
+            F.first("flight_rows").alias("flight_rows"),
+            F.first("flight_hours").alias("flight_hours"),
+            F.sort_array(F.collect_set("similar_id")).alias("similar_ids"),
+        )
+    )
+
+
 def _repeated_keys(df: DataFrame, key: str, content: list[str]) -> DataFrame:
     """Keys seen in two or more rows, with rows and distinct contents.
 

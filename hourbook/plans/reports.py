@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.operators import events, fleet
+from hourbook.operators import events, fleet, quality
 from hourbook.plans.flight_hours_job import run_flight_hours_job
 from hourbook.plans.jobs import NOTIFICATION_BACKFILL_SQL, status_table_name, watched_bucket
 from hourbook.schemas import AIRCRAFT_ID, STATUS_SCHEMA
@@ -116,3 +116,32 @@ def completion_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per announced table, its latest completion and its longest silence."""
     stored = read_table(spark, tables_dir, STORAGE_EVENTS_TABLE)
     return fleet.completion_gaps(events.notifications(stored, watched_bucket(spark), keep=("time",)))
+
+
+MISTYPED_AIRCRAFT_KEYS_SQL = """
+WITH known AS (SELECT DISTINCT aircraft_id FROM fleet_snapshot WHERE aircraft_id IS NOT NULL),
+missed AS (SELECT aircraft_id, COUNT(*) AS flight_rows, SUM(flight_duration_hours) AS flight_hours
+           FROM flight_log WHERE aircraft_id NOT IN (FROM known) GROUP BY aircraft_id)
+SELECT m.aircraft_id, m.flight_rows, m.flight_hours, list(k.aircraft_id ORDER BY k.aircraft_id) AS similar_ids
+FROM missed m JOIN known k ON levenshtein(m.aircraft_id, k.aircraft_id) = 1
+GROUP BY ALL
+"""
+
+
+def mistyped_aircraft_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight keys outside the snapshot that are one character away from keys in it."""
+    return quality.mistyped_aircraft_keys(read_table(spark, tables_dir, SNAPSHOT_TABLE), read_table(spark, tables_dir, FLIGHT_LOG_TABLE))
+
+
+FLYING_STREAKS_SQL = f"""
+WITH daily AS (SELECT aircraft_id, CAST(flight_date AS DATE) AS day, COUNT(*) AS n, SUM(flight_duration_hours) AS hours
+               FROM (SELECT * FROM flight_log WHERE {_VALID_DATE_SQL}) WHERE aircraft_id IS NOT NULL GROUP BY ALL),
+marked AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY aircraft_id ORDER BY day) AS INTEGER) AS streak FROM daily)
+SELECT aircraft_id, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS days, SUM(n)::BIGINT AS flight_rows, SUM(hours) AS flight_hours
+FROM marked GROUP BY aircraft_id, streak
+"""
+
+
+def flying_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run of days on which an aircraft flew daily."""
+    return fleet.flying_streaks(read_table(spark, tables_dir, FLIGHT_LOG_TABLE))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import date, datetime
 
 from hourbook.operators import diagnostics, events, fleet, quality
 from hourbook.schemas import AIRCRAFT_SCHEMA, DELIVERY_SCHEMA, FLIGHT_SCHEMA, STATUS_SCHEMA
@@ -76,3 +77,34 @@ def test_hours_by_model(spark):
 def test_notifications_per_table(spark):
     messages = spark.createDataFrame([("1", "t"), ("1", "t"), ("2", "t"), ("3", "u")], "id string, table_name string")
     assert _rows(events.notifications_per_table(messages)) == {("t", 3, 2), ("u", 1, 1)}
+
+
+def test_streaks_cross_months_and_leap_days(spark):
+    days = ["2024-02-28", "2024-02-29", "2024-03-01", "2024-03-01", "2024-03-03", "2023-02-28", "2023-03-01", "2023-02-29", None, "2024-3-2"]
+    flights = [(str(i), "A", day, 1.0) for i, day in enumerate(days)] + [("x", None, "2024-03-02", 1.0), ("y", "B", "2024-03-02", None)]
+    found = _rows(fleet.flying_streaks(spark.createDataFrame(flights, FLIGHT_SCHEMA)))
+    assert found == {
+        ("A", date(2024, 2, 28), date(2024, 3, 1), 3, 4, 4.0), ("A", date(2024, 3, 3), date(2024, 3, 3), 1, 1, 1.0),
+        ("A", date(2023, 2, 28), date(2023, 3, 1), 2, 2, 2.0), ("B", date(2024, 3, 2), date(2024, 3, 2), 1, 1, None),
+    }
+
+
+def test_mistyped_keys_match_all_pairs(spark):
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(2)
+    known = {"".join(rng.choices("abé", k=rng.randrange(6))) for _ in range(60)}
+    flown = {"".join(rng.choices("abé", k=rng.randrange(7))) for _ in range(150)}
+    aircraft = spark.createDataFrame([(x, None, 0.0) for x in [*known, *known, None]], AIRCRAFT_SCHEMA)
+    flights = spark.createDataFrame([("f", x, None, 1.5) for x in [*flown, *flown, None]], FLIGHT_SCHEMA)
+    result = quality.mistyped_aircraft_keys(aircraft, flights)
+    similar = {x: sorted(k for k in known if distance(x, k) == 1) for x in flown - known}
+    assert {r[0]: tuple(r)[1:] for r in result.collect()} == {x: (2, 3.0, near) for x, near in similar.items() if near}
+    plan = result._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
