@@ -67,29 +67,32 @@ def monthly_utilisation(flights: DataFrame) -> DataFrame:
 def flying_streaks(flights: DataFrame) -> DataFrame:
     """Every unbroken run of calendar days on which an aircraft flew.
 
-    Rows without an aircraft or a valid date belong to no day.  Flights are
-    summed by day first, so the busiest aircraft is a short window.
+    Rows without an aircraft or a valid date belong to no day.  An aircraft's
+    flights of one day collapse in each map task, so the busiest aircraft
+    moves as few rows.  Streaks then merge in one pass over sorted rows.
     """
     day = F.when(is_iso_calendar_date(F.col(FLIGHT_DATE)), F.col(FLIGHT_DATE).try_cast("date"))
-    daily = (
-        flights.select(AIRCRAFT_ID, day.alias("day"), DURATION)
-        .where(F.col(AIRCRAFT_ID).isNotNull() & F.col("day").isNotNull())
-        .groupBy(AIRCRAFT_ID, "day")
-        .agg(F.count("*").alias("rows"), F.sum(DURATION).alias("hours"))
-    )
-    # Within a streak the day and its number grow together, so their difference names the streak.
-    number = F.row_number().over(Window.partitionBy(AIRCRAFT_ID).orderBy("day"))
+    # From midnight, a day and a half reaches the next day but not the one after.
+    streak = F.session_window("midnight", "36 hours").alias("streak")
+    first_day = F.col("streak.start").cast("date")
     return (
-        daily.withColumn("streak", F.date_sub("day", number))
-        .groupBy(AIRCRAFT_ID, "streak")
+        flights.select(AIRCRAFT_ID, FLIGHT_DATE, day.cast("timestamp_ntz").alias("midnight"), DURATION)
+        .where(F.col(AIRCRAFT_ID).isNotNull() & F.col("midnight").isNotNull())
+        .groupBy(AIRCRAFT_ID, streak)
         .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("*").alias("days"),
-            F.sum("rows").alias("flight_rows"),
-            F.sum("hours").alias("flight_hours"),
+            # A maximum of text is taken over sorted rows, which spares each task a hash table of all its streaks.
+            F.max(FLIGHT_DATE).cast("date").alias("last_day"),
+            F.count("*").alias("flight_rows"),
+            F.sum(DURATION).alias("flight_hours"),
+        )
+        .select(
+            AIRCRAFT_ID,
+            first_day.alias("first_day"),
+            "last_day",
+            (F.date_diff("last_day", first_day) + 1).cast("long").alias("days"),
+            "flight_rows",
+            "flight_hours",
         )
-        .drop("streak")
     )
 
 

@@ -89,6 +89,36 @@ def test_streaks_cross_months_and_leap_days(spark):
     }
 
 
+def test_streaks_match_single_days_in_any_time_zone(spark):
+    rng = random.Random(5)
+    # Around the changes to and from summer time, and near both ends of the calendar.
+    days = [date(y, m, d) for y, m in [(1, 1), (2024, 3), (2024, 11), (9999, 12)] for d in range(1, 31)]
+    flown = [(key, rng.choice(days)) for key in "ABC" for _ in range(90)]
+    expected = set()
+    for key, day in set(flown):
+        if (key, date.fromordinal(max(1, day.toordinal() - 1))) in flown and day > date.min:
+            continue
+        last = day.toordinal()
+        while (key, date.fromordinal(last + 1)) in flown:
+            last += 1
+        rows = sum(k == key and day.toordinal() <= x.toordinal() <= last for k, x in flown)
+        expected.add((key, day, date.fromordinal(last), last - day.toordinal() + 1, rows, rows * 0.5))
+    flights = spark.createDataFrame([("f", key, day.isoformat(), 0.5) for key, day in flown], FLIGHT_SCHEMA).repartition(5)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/New_York", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert _rows(fleet.flying_streaks(flights)) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_streaks_take_one_shuffle_and_no_hash_table(spark):
+    flights = spark.createDataFrame([("1", "A", "2024-02-28", 1.0)], FLIGHT_SCHEMA)
+    plan = fleet.flying_streaks(flights)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortAggregate" in plan and "HashAggregate" not in plan
+
+
 def test_mistyped_keys_match_all_pairs(spark):
     def distance(a: str, b: str) -> int:
         row = list(range(len(b) + 1))
